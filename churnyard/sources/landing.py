@@ -16,6 +16,9 @@ from churnyard.sources.feeds import PARTITION_COLUMNS
 # Timestamps are written with microseconds and an explicit offset, so they read back exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Stands for NULL when reading CSV: unquoted empty cells come back as this token, then as NULL.
+NULL_TOKEN = "\u0000null\u0000"
+
 JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "encoding": "UTF-8"}
 CSV_OPTIONS = {
     "header": "true",
@@ -31,7 +34,9 @@ CSV_READ_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
     "escape": '"',
-    "nullValue": "",
+    # The reader sees an unquoted empty cell as its null token and a quoted "" as empty text.
+    # A token no feed value holds makes only unquoted empty cells NULL.
+    "nullValue": NULL_TOKEN,
     "emptyValue": "",
     # Bind columns by header name: a file whose header differs from the schema fails.
     "enforceSchema": "false",
