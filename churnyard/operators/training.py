@@ -47,7 +47,7 @@ def design_columns(levels: dict[str, list[str]]) -> dict[str, F.Column]:
     return cols
 
 
-def train_logistic(gold: DataFrame, label: str = "churn", reg_param: float = 0.01, max_iter: int = 100):
+def train_logistic(gold: DataFrame, label: str = "churn", reg_param: float = 0.01, max_iter: int = 30):
     """Fit a logistic regression of ``label`` (1/0) on the model inputs; NULL labels are left out.
 
     Inputs are standardised inside the fit for stable convergence; the returned coefficients
@@ -90,17 +90,23 @@ def registry_rows(spark: SparkSession, model: LogisticChurnModel, name: str, ver
     return spark.createDataFrame(rows, REGISTRY_SCHEMA)
 
 
-def roc_auc(scored: DataFrame, score: str = "churn_prediction", label: str = "churn") -> float:
-    """Area under the ROC curve of ``score`` against a 0/1 ``label`` (rank statistic, ties
-    counted half), computed with one sort-based window over the labelled rows."""
+def roc_auc(scored: DataFrame, score: str = "churn_prediction", label: str = "churn", bins: int = 100_000) -> float:
+    """Area under the ROC curve of a score in [0, 1] against a 0/1 ``label``.
+
+    Scores are counted in ``bins`` equal-width bins with one hash aggregate; the cumulative
+    sums then run over at most ``bins`` rows. Pairs in the same bin count half, so the result
+    is exact up to ties within a bin of width 1/bins.
+    """
     from pyspark.sql import Window
 
-    rows = scored.where(F.col(label).isNotNull()).select(F.col(score).alias("s"), F.col(label).cast("int").alias("y"))
-    by_score = rows.groupBy("s").agg(
-        F.sum("y").alias("pos"), F.sum(1 - F.col("y")).alias("neg")
+    rows = scored.where(F.col(label).isNotNull() & F.col(score).isNotNull())
+    binned = rows.select(
+        F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("long").alias("b"),
+        F.col(label).cast("int").alias("y"),
     )
-    w = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = by_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    by_bin = binned.groupBy("b").agg(F.sum("y").alias("pos"), F.sum(1 - F.col("y")).alias("neg"))
+    w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = by_bin.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     agg = ranked.agg(
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("num"),
         F.sum("pos").alias("p"), F.sum("neg").alias("n"),

@@ -17,6 +17,12 @@ from churnyard.streaming.gold_upkeep import GoldUpkeep
 REPLAY_HOURS = 24
 
 
+def state_buckets(spark: SparkSession) -> int:
+    """Hash buckets of the upkeep state: the session's shuffle parallelism, so each bucket holds
+    about what one shuffle partition would. Fixed for the life of a state folder."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def replay_windows(spark: SparkSession, data_dir: str, hours: int = REPLAY_HOURS) -> list[tuple[dt.datetime, dt.datetime]]:
     """Consecutive write-time windows covering every feed row, oldest first."""
     bounds = None
@@ -44,7 +50,8 @@ def incremental_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows of every user the batch touched, recomputed over all rows landed so far. A restart
     resumes at the first batch not yet merged. Returns the gold table after the last batch."""
     use_utc(spark)
-    upkeep = GoldUpkeep(spark, f"{Warehouse.fresh(spark, 'incremental').root}/gold_upkeep", DEFAULT_AS_OF)
+    upkeep = GoldUpkeep(spark, f"{Warehouse.fresh(spark, 'incremental').root}/gold_upkeep", DEFAULT_AS_OF,
+                        state_buckets(spark))
     done = upkeep.last_batch()
     for batch_id, (start, end) in enumerate(replay_windows(spark, data_dir)):
         if done is not None and batch_id <= done:
@@ -82,14 +89,15 @@ def streaming_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     schemas = {name: feeds.feed(spark, data_dir, name).schema.fields for name in ("users", "orders", "events")}
     streams = []
     for name in ("users", "orders", "events"):
-        path = f"{data_dir.rstrip('/')}/{feeds.FEEDS[name]}.parquet"
-        stream = spark.readStream.schema(feeds.feed(spark, data_dir, name).schema).option("maxFilesPerTrigger", 100).parquet(path)
+        stream = feeds.feed_stream(spark, data_dir, name).option("maxFilesPerTrigger", 100).load()
         streams.append(_tagged(stream, name, schemas))
     union = streams[0].unionByName(streams[1]).unionByName(streams[2])
 
+    buckets = state_buckets(spark)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        upkeep = GoldUpkeep(use_utc(session), upkeep_root, DEFAULT_AS_OF)
+        upkeep = GoldUpkeep(use_utc(session), upkeep_root, DEFAULT_AS_OF, buckets)
         cached = batch.checkpoint(eager=True)
         parts = {
             name: cached.where(F.col(_FEED_TAG) == name).select(f"{name}.*") for name in ("users", "orders", "events")
@@ -103,4 +111,4 @@ def streaming_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    return GoldUpkeep(spark, upkeep_root, DEFAULT_AS_OF).gold()
+    return GoldUpkeep(spark, upkeep_root, DEFAULT_AS_OF, buckets).gold()

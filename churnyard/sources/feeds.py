@@ -7,7 +7,10 @@ They are stored as Parquet under one data folder, one file or folder per table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from churnyard.session import use_utc
 
@@ -40,6 +43,27 @@ def churn_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "churn_model")
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataStreamReader:
+    """A streaming reader over one stored table (call ``.load()`` after adding options).
+
+    A file stream watches a folder. A table stored as a folder is watched directly; a table
+    stored as one file is watched through its parent folder, filtered to its file name.
+    """
+    use_utc(spark)
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    schema = read_table(spark, data_dir, name).schema
+    reader = spark.readStream.format("parquet").schema(schema)
+    local = path.removeprefix("file:") if path.startswith("file:") or "://" not in path else None
+    if local is not None and os.path.isfile(local):
+        return reader.option("path", data_dir).option("pathGlobFilter", f"{name}.parquet")
+    return reader.option("path", path)
+
+
+def feed_stream(spark: SparkSession, data_dir: str, name: str) -> DataStreamReader:
+    """A feed as a stream, by its short name: 'users', 'orders' or 'events'."""
+    return table_stream(spark, data_dir, FEEDS[name])
+
+
 def feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A feed by its short name: 'users', 'orders' or 'events'."""
     return read_table(spark, data_dir, FEEDS[name])
