@@ -30,6 +30,8 @@ def spark() -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        # One machine lists folders faster itself than through a listing job.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
