@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnyard.functions import days_since
+from churnyard.operators import silver
 from churnyard.operators.silver import SILVER_USERS_COLUMNS
 from churnyard.operators.stats import EVENT_STATS_COLUMNS, ORDER_STATS_COLUMNS, event_stats, order_stats
 from churnyard.session import DEFAULT_AS_OF
@@ -62,3 +63,14 @@ def churn_features(
     events_by_user = event_stats(silver_events.where(F.col("user_id").isNotNull()))
     users = silver_users.where(F.col("user_id").isNotNull())
     return recency_features(join_user_stats(users, orders_by_user, events_by_user), as_of)
+
+
+def empty_gold(spark) -> DataFrame:
+    """An empty gold table with the gold columns and types."""
+    users = spark.createDataFrame([], "id string, firstname string, lastname string, email string, address string, "
+                                  "canal string, country string, creation_date string, last_activity_date string, "
+                                  "gender double, age_group double, churn boolean")
+    orders = spark.createDataFrame([], "user_id string, id string, transaction_date string, item_count double, amount double")
+    events = spark.createDataFrame([], "user_id string, event_id string, platform string, date string, action string, "
+                                   "session_id string, url string")
+    return churn_features(silver.clean_users(users), silver.clean_orders(orders), silver.clean_events(events))

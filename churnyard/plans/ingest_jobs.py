@@ -18,7 +18,7 @@ from churnyard.plans.warehouse import Warehouse
 from churnyard.session import use_utc
 from churnyard.sources import feeds, landing
 from churnyard.sources.feeds import PARTITION_COLUMNS
-from churnyard.streaming.ingest import BronzeTarget, bronze_table, ingest, resolve_schema
+from churnyard.streaming.ingest import BronzeTarget, bronze_exists, bronze_table, ingest, resolve_schema
 
 FEED_NAMES = ("users", "orders", "events")
 FEED_START = dt.date(2025, 12, 20)
@@ -64,11 +64,19 @@ def ingest_feeds_into(spark: SparkSession, warehouse: Warehouse, names=FEED_NAME
     })
 
 
+def bronze_count(warehouse: Warehouse, feed: str) -> DataFrame:
+    """One row: the bronze table's name and row count (0 before anything has landed)."""
+    spark = warehouse.spark
+    target = bronze_target(warehouse, feed)
+    if not bronze_exists(spark, target):
+        return spark.createDataFrame([(feed, 0)], "table_name string, row_count bigint")
+    return bronze_table(spark, target).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(feed).alias("table_name"), "row_count"
+    )
+
+
 def bronze_counts(warehouse: Warehouse, names=FEED_NAMES) -> DataFrame:
-    parts = [
-        bronze_table(warehouse.spark, bronze_target(warehouse, n)).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-        for n in names
-    ]
+    parts = [bronze_count(warehouse, n) for n in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -17,10 +17,14 @@ from churnyard.streaming.gold_upkeep import GoldUpkeep
 REPLAY_HOURS = 24
 
 
+# Most hash buckets the upkeep state gets by default; larger state can pass its own count.
+MAX_STATE_BUCKETS = 64
+
+
 def state_buckets(spark: SparkSession) -> int:
-    """Hash buckets of the upkeep state: the session's shuffle parallelism, so each bucket holds
-    about what one shuffle partition would. Fixed for the life of a state folder."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    """Hash buckets of the upkeep state: the session's shuffle parallelism, at most
+    ``MAX_STATE_BUCKETS``. Fixed for the life of a state folder."""
+    return max(1, min(MAX_STATE_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
 
 
 def replay_windows(spark: SparkSession, data_dir: str, hours: int = REPLAY_HOURS) -> list[tuple[dt.datetime, dt.datetime]]:

@@ -71,7 +71,7 @@ class GoldUpkeep:
         """The gold table as of the last merged batch, in the gold column order."""
         df = self._read("gold")
         if df is None:
-            return _empty_gold(self.spark)
+            return features.empty_gold(self.spark)
         return df.select(*features.GOLD_COLUMNS)
 
     def last_batch(self) -> int | None:
@@ -90,8 +90,13 @@ class GoldUpkeep:
     # -- writing --------------------------------------------------------------------------
 
     def _replace_buckets(self, name: str, df: DataFrame) -> None:
-        """Overwrite only the bucket partitions present in ``df``."""
-        materialised = df.checkpoint(eager=True)
+        """Overwrite only the bucket partitions present in ``df``.
+
+        Rows are shuffled by bucket first, so each bucket is written by one task (state holds
+        one row per user or per session, so buckets are even), then materialised so the table
+        is not read while it is overwritten.
+        """
+        materialised = df.repartition("bucket").checkpoint(eager=True)
         (
             materialised.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -224,13 +229,3 @@ class GoldUpkeep:
         for p in parts[1:]:
             new_gold = new_gold.unionByName(p)
         self._replace_buckets("gold", new_gold)
-
-
-def _empty_gold(spark: SparkSession) -> DataFrame:
-    users = spark.createDataFrame([], "id string, firstname string, lastname string, email string, address string, "
-                                  "canal string, country string, creation_date string, last_activity_date string, "
-                                  "gender double, age_group double, churn boolean")
-    orders = spark.createDataFrame([], "user_id string, id string, transaction_date string, item_count double, amount double")
-    events = spark.createDataFrame([], "user_id string, event_id string, platform string, date string, action string, "
-                                   "session_id string, url string")
-    return features.churn_features(silver.clean_users(users), silver.clean_orders(orders), silver.clean_events(events))
