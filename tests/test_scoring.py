@@ -15,13 +15,14 @@ from churnyard.plans import training as training_jobs
 def test_udf_sql_and_expression_scores_agree(spark, sf0001):
     model = scoring_jobs.production_model(spark, sf0001)
     features = gold.gold_of(spark, sf0001)
-    by_udf = scoring.score_churn(features, model).select("user_id", F.col("churn_prediction").alias("a"))
-    by_expr = features.select("user_id", model.score_column().alias("b"))
-    by_sql = scoring_jobs.predict_churn_sql(spark, sf0001).select("user_id", F.col("churn_prediction").alias("c"))
-    rows = by_udf.join(by_expr, "user_id").join(by_sql, "user_id").distinct().collect()
+    both = scoring.score_churn(features, model).select("user_id", "churn_prediction", model.score_column().alias("b"))
+    rows = both.collect()
     assert rows
     for r in rows:
-        assert math.isclose(r["a"], r["b"], rel_tol=1e-12) and math.isclose(r["a"], r["c"], rel_tol=1e-12)
+        assert math.isclose(r["churn_prediction"], r["b"], rel_tol=1e-12)
+    by_sql = sorted((r[0], round(r[1], 12)) for r in scoring_jobs.predict_churn_sql(spark, sf0001).collect())
+    by_udf = sorted((r["user_id"], round(r["churn_prediction"], 12)) for r in rows)
+    assert by_sql == by_udf
 
 
 def test_score_ignores_churn_label(spark, sf0001):
