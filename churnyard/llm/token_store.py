@@ -1,9 +1,10 @@
 """Token ids as raw binary shards, with constant-time access by document key.
 
 A shard holds documents of a key range, in key order. Its ``.ids`` file is nothing but their ids as
-little-endian unsigned 32-bit integers, so a trainer can map it straight into memory. Its ``.idx``
-file starts with the number of documents, of distinct keys and of hash levels and the levels'
-sizes (int64 each), followed by
+little-endian unsigned integers, so a trainer can map it straight into memory. Ids take two bytes
+if the whole vocabulary fits, otherwise four. Its ``.idx`` file starts with the bytes of an id, the
+number of documents, of distinct keys and of hash levels, and the levels' sizes (int64 each),
+followed by
 
 * the documents' first ids in the shard and, last, the shard's length (int64, documents + 1),
 * by key number: fingerprint (uint32), and the key's first document and document count (int64),
@@ -27,18 +28,18 @@ from pyspark.sql import functions as F
 from churnyard.llm import perfect_hash
 from churnyard.llm.shared_files import create, open_random
 from churnyard.llm.storage import RunFolder
-from churnyard.llm.token_ids import encoded_texts
+from churnyard.llm.token_ids import encoded_texts, encoder_for
 
 NULL_KEY = -(1 << 63)  # stands for a null key, which sorts first
 _MANIFEST = "shard int, ids_file string, index_file string, first_key long, last_key long, documents long, tokens long"
 
 
-def _index(keys: np.ndarray, edges: np.ndarray) -> Iterator[bytes]:
+def _index(width: int, keys: np.ndarray, edges: np.ndarray) -> Iterator[bytes]:
     distinct, first, count = np.unique(keys, return_index=True, return_counts=True)
     levels = perfect_hash.build(distinct)
     number = perfect_hash.numbers(levels, distinct)
     order = np.argsort(number)
-    yield np.array([len(keys), len(distinct), len(levels), *map(len, levels)], dtype="<i8").tobytes()
+    yield np.array([width, len(keys), len(distinct), len(levels), *map(len, levels)], dtype="<i8").tobytes()
     yield edges.astype("<i8").tobytes()
     yield perfect_hash.fingerprints(distinct)[order].tobytes()
     yield first[order].astype("<i8").tobytes()
@@ -53,16 +54,16 @@ class ShardIndex:
     def __init__(self, address: str):
         with open_random(address) as file:
             raw = file.read()
-        documents, keys, levels = np.frombuffer(raw, "<i8", 3)
-        sizes = np.frombuffer(raw, "<i8", levels, 24)
-        at = 24 + 8 * int(levels)
+        self.width, documents, keys, levels = np.frombuffer(raw, "<i8", 4).tolist()
+        sizes = np.frombuffer(raw, "<i8", levels, 32)
+        at = 32 + 8 * levels
         self.edges = np.frombuffer(raw, "<i8", documents + 1, at)
-        at += 8 * (int(documents) + 1)
+        at += 8 * (documents + 1)
         self.fingerprints = np.frombuffer(raw, "<u4", keys, at)
-        at += 4 * int(keys)
+        at += 4 * keys
         self.first = np.frombuffer(raw, "<i8", keys, at)
-        self.count = np.frombuffer(raw, "<i8", keys, at + 8 * int(keys))
-        at += 16 * int(keys)
+        self.count = np.frombuffer(raw, "<i8", keys, at + 8 * keys)
+        at += 16 * keys
         self.levels = []
         for size in sizes.tolist():
             length = -(-size // 8)
@@ -82,6 +83,7 @@ class ShardIndex:
 def _write(folder: str, tokenizer: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, lengths, stream = [], [], None
+        width = 2 if max(end_id + 1, encoder_for(tokenizer).tokenizer.get_vocab_size()) <= 1 << 16 else 4
         for batch in batches:
             if not len(batch):
                 continue
@@ -89,7 +91,7 @@ def _write(folder: str, tokenizer: str, end_id: int):
                 ids_file, stream = create(folder, ".ids")
             keys.append(batch.column("key").to_numpy())
             for ids in encoded_texts(batch.column("text"), tokenizer, end_id):
-                stream.write(ids.tobytes())
+                stream.write(ids.astype(f"<u{width}").tobytes())
                 lengths.append(len(ids))
         if stream is None:
             return
@@ -98,7 +100,7 @@ def _write(folder: str, tokenizer: str, end_id: int):
         edges = np.concatenate((np.zeros(1, np.int64), np.cumsum(lengths, dtype=np.int64)))
         index_file, stream = create(folder, ".idx")
         with stream:
-            for part in _index(keys, edges):
+            for part in _index(width, keys, edges):
                 stream.write(part)
         row = [TaskContext.get().partitionId(), ids_file, index_file, int(keys[0]), int(keys[-1]), len(keys), int(edges[-1])]
         types = [pa.int32(), pa.string(), pa.string(), *[pa.int64()] * 4]
@@ -137,8 +139,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 while done < len(keys):
                     # Some documents at a time, by one read of the bytes from first to last.
                     upto = max(done + 1, int(np.searchsorted(ends, begins[done] + (1 << 21), side="right")))
-                    file.seek(4 * int(begins[done]))
-                    raw = memoryview(file.read(4 * int(ends[upto - 1] - begins[done])))
+                    file.seek(index.width * int(begins[done]))
+                    stored = file.read(index.width * int(ends[upto - 1] - begins[done]))
+                    raw = memoryview(np.frombuffer(stored, f"<u{index.width}").astype("<u4")).cast("B")
                     edges = (4 * (np.append(begins[done:upto], ends[upto - 1]) - begins[done])).tolist()
                     spans = zip(edges[:-1], (4 * (ends[done:upto] - begins[done])).tolist())
                     yield pa.RecordBatch.from_arrays(
@@ -157,7 +160,7 @@ def read_token_store(manifest: DataFrame, keys: DataFrame) -> DataFrame:
     """Look up the documents of the given keys (one long column) in the shards.
 
     Returns (key, start, tokens, ids): the ids before the document in the whole store, its number of
-    ids, and the ids as bytes. A key that is not stored gives no row, a stored key asked for twice is
+    ids, and the ids as little-endian unsigned 32-bit integers. A key that is not stored gives no row, a stored key asked for twice is
     answered once. Keys are looked up shard by shard, each in constant time.
     """
     shards = manifest.orderBy("shard").select("shard", "first_key").collect()  # two numbers per shard
