@@ -11,11 +11,15 @@ subset share its signature, so similar sets meet without comparing all pairs.
   partition the domain several times with other hashes, so that every set has ``BLOCKS`` blocks.
 * *Recall.* At similarity 0.8 a pair shares a signature of one block with a chance of at least
   0.7, so it misses all 14 blocks with a chance below 4e-8; more similar pairs miss far less.
-* *Verification.* Pairs that meet are compared by their whole shingle sets.
+* *Filter.* Texts that merely share a passage meet too. 128 bits of each set, each from the smallest
+  of its shingles under one hash function, agree in 115 places on average at similarity 0.8, and in
+  fewer than ``AGREE`` with a chance below 1e-7. Pairs below that are dropped within the join.
+* *Verification.* The other pairs are compared by their whole shingle sets.
 
 Equal sets are merged before signatures are dealt, and a signature's sets are first compared with
-their smallest id only. What this links is merged into components; only sets of different
-components that still share a signature are then compared pair by pair. So a large group of near
+two of them only: that of the smallest id, and one drawn at random. What this links is merged into
+components; only sets of different components that still share a signature are then compared pair by
+pair. So a large group of near
 copies costs a few comparisons a document, and no link between components is lost.
 """
 
@@ -34,6 +38,7 @@ from churnyard.llm.textbytes import LOWER, hash_spans, mix, text_slices, word_sp
 
 BLOCKS = 14
 SHINGLES_A_BLOCK = 12
+AGREE = 94
 _PAIRS = np.array([(0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (2, 3)])
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -95,27 +100,41 @@ def signatures(shingles: np.ndarray, threshold: float) -> np.ndarray:
     return np.concatenate(found).view(np.int64)
 
 
+_FUNCTIONS = mix(np.arange(1000, 1128, dtype=np.uint64)) | np.uint64(1)
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """128 bits, as two signed 64-bit numbers, that agree the more the more similar two sets are."""
+    code = mix(shingles ^ _PLACES[60])[:, None]
+    least = np.concatenate([(code * _FUNCTIONS[k : k + 8]).min(axis=0) for k in range(0, 128, 8)])
+    return np.packbits(((mix(least) >> np.uint64(20)) & np.uint64(1)).astype(np.uint8)).view("<i8")
+
+
 def _describe(words: int, threshold: float):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums, xors, codes, ends = [], [], [], [], [0]
+            sizes, sums, xors, bits, codes, ends = [], [], [], [], [], [0]
             for shingles in shingle_sets(batch.column("text"), words):
                 mixed = mix(shingles + _PLACES[50])
                 sizes.append(len(shingles))
                 sums.append(shingles.sum(dtype=np.uint64))
                 xors.append(np.bitwise_xor.reduce(mixed) if len(mixed) else np.uint64(0))
+                bits.append(sketch(shingles) if len(shingles) else np.zeros(2, np.int64))
                 codes.append(signatures(shingles, threshold) if len(shingles) else np.empty(0, np.int64))
                 ends.append(ends[-1] + len(codes[-1]))
             flat = np.concatenate(codes) if codes else np.empty(0, np.int64)
+            both = np.array(bits, dtype=np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(sums, dtype=np.uint64).view(np.int64)),
                     pa.array(np.array(xors, dtype=np.uint64).view(np.int64)),
+                    pa.array(both[:, 0]),
+                    pa.array(both[:, 1]),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
                 ],
-                names=["id", "size", "key_a", "key_b", "signatures"],
+                names=["id", "size", "key_a", "key_b", "bits_a", "bits_b", "signatures"],
             )
 
     return describe
@@ -157,23 +176,28 @@ def jaccard_components(
     source = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     described = folder.keep(
         source.mapInArrow(
-            _describe(words, percent / 100), "id long, size long, key_a long, key_b long, signatures array<long>"
+            _describe(words, percent / 100),
+            "id long, size long, key_a long, key_b long, bits_a long, bits_b long, signatures array<long>",
         )
     )
     key = ["size", "key_a", "key_b"]
     # One document stands for all with an equal set. Map tasks merge copies before the shuffle.
-    stands = (
-        described.where("size > 0").groupBy(*key).agg(F.min(F.struct("id", "signatures")).alias("first"))
-        .select(*key, F.col("first.id").alias("id"), F.col("first.signatures").alias("signatures"))
-    )
+    signed = described.where("size > 0").groupBy(*key).agg(F.min(F.struct("id", "signatures")).alias("first"))
     group = Window.partitionBy("signature")
     shared = folder.keep(
-        stands.select("id", F.explode("signatures").alias("signature"))
+        signed.select(F.col("first.id").alias("id"), F.explode("first.signatures").alias("signature"))
         .select("signature", "id", F.min("id").over(group).alias("least"), F.max("id").over(group).alias("most"))
         .where("least < most").drop("most")
     )
     texts = folder.keep(source.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
 
+    sketches = described.select("id", "size", "bits_a", "bits_b").dropDuplicates(["id"])
+    # Sizes and sketches rule out most pairs x, y before their texts are fetched.
+    alike = F.expr(
+        f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
+        f" and bit_count(x.bits_a ^ y.bits_a) + bit_count(x.bits_b ^ y.bits_b) <= {128 - AGREE}"
+    )
+
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that reach the threshold."""
         left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
@@ -181,20 +205,36 @@ def jaccard_components(
         rows = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
         return folder.keep(rows.mapInArrow(_compare(words, percent), "a long, b long"))
 
-    tried = folder.keep(shared.where("least < id").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct())
+    stars = shared.where("least < id").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
+    tried = folder.keep(
+        stars.join(sketches.alias("x"), F.expr("x.id = a")).join(sketches.alias("y"), F.expr("y.id = b") & alike).select("a", "b")
+    )
     links = linked(tried)
     parts = connected_components(links, folder)
 
-    placed = shared.select("signature", "id").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    still_open = folder.keep(
-        placed.select("*", F.min("component").over(group).alias("least"), F.max("component").over(group).alias("most"))
-        .where("least < most").select("signature", "id", "component")
-    )
+
+    def open_groups(parts: DataFrame) -> DataFrame:
+        """The signatures whose sets lie in several components, with their sets."""
+        placed = shared.select("signature", "id").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        ends = placed.select("*", F.min("component").over(group).alias("least"), F.max("component").over(group).alias("most"))
+        return folder.keep(ends.where("least < most").select("signature", "id", "component").join(sketches, "id"))
+
+    # A second star around a member drawn anew for each signature: a set among near copies meets dozens
+    # of them, so hardly any is left over for the comparison pair by pair.
+    still_open = open_groups(parts)
+    drawn = F.min(F.struct(F.xxhash64("signature", "id").alias("draw"), "id", "size", "component", "bits_a", "bits_b")).over(group)
+    around = still_open.select(F.struct("id", "size", "component", "bits_a", "bits_b").alias("x"), drawn.alias("y"))
+    around = around.where(F.expr("x.component <> y.component") & alike)
+    again = folder.keep(around.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+    links = links.union(linked(again.join(tried, ["a", "b"], "left_anti")))
+    tried = tried.union(again)
+    still_open = open_groups(connected_components(links, folder))
     one, other = still_open.alias("x"), still_open.alias("y")
     apart = (
-        one.join(other, F.expr("x.signature = y.signature and x.id < y.id and x.component <> y.component"))
+        one.join(other, F.expr("x.signature = y.signature and x.id < y.id and x.component <> y.component") & alike)
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     )
     parts = connected_components(links.union(linked(apart)), folder)
-    groups = stands.select(*key, "id").join(parts, "id", "left").select(*key, F.coalesce("component", "id").alias("component"))
+    stands = described.where("size > 0").groupBy(*key).agg(F.min("id").alias("id"))
+    groups = stands.join(parts, "id", "left").select(*key, F.coalesce("component", "id").alias("component"))
     return described.join(groups, key, "left").select("id", "size", F.coalesce("component", "id").alias("component"))
