@@ -167,4 +167,6 @@ def read_warc(index: DataFrame) -> DataFrame:
     stretches = index.groupBy("file", F.floor(F.col("offset") / (1 << 26)).alias("stretch")).agg(
         F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("ranges")
     )
-    return stretches.mapInArrow(_read, _RECORD)
+    # Rows are few but stand for much data, so they are dealt out by number and not by their size.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stretches.repartition(tasks, "file", "stretch").mapInArrow(_read, _RECORD)
