@@ -45,7 +45,7 @@ def token_id_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary token-id shards and read each document back by its key."""
     documents = _table(spark, data_dir, "documents")
     manifest = write_token_store(documents, RunFolder(spark, "token-ids"), _tokenizer("byte_bpe_50k.json"), end_id=2)
-    return read_token_store(manifest, documents.select("doc_id")).select(
+    return read_token_store(manifest).select(
         F.col("key").alias("doc_id"), "start", F.col("tokens").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 

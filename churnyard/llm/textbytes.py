@@ -1,6 +1,6 @@
 """Word spans and word hashes of whole Arrow text columns, without one Python object per word.
 
-Texts are read as UTF-8 bytes straight from the Arrow buffers, in slices of about a megabyte, so
+Texts are read as UTF-8 bytes straight from the Arrow buffers, in slices of a quarter megabyte, so
 memory follows the slice and not the table. A null text is an empty text.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 # ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
 SPACE = np.zeros(256, dtype=bool)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from churnyard.llm.textbytes import SPACE, TextSlice, hash_spans, text_slices
 
 # A worker forgets its pieces beyond this many and starts anew, which bounds its memory.
-MAX_PIECES = 2_000_000
+MAX_PIECES = 300_000
 
 # Kinds of bytes: 0 white space, 1 letter, 2 digit, 3 other sign, 4 not plain.
 _KIND = np.full(256, 4, dtype=np.uint8)

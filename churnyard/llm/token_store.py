@@ -8,10 +8,11 @@ followed by
 
 * the documents' first ids in the shard and, last, the shard's length (int64, documents + 1),
 * by key number: fingerprint (uint32), and the key's first document and document count (int64),
+* the distinct keys in ascending order (int64), which only listings of a shard need,
 * the bits of each level of the minimal perfect hash that numbers the keys.
 
-The keys themselves are not stored. The manifest, one row per shard, says which key range each
-shard holds and how many ids stand before it.
+The manifest, one row per shard, says which key range each shard holds and how many ids stand
+before it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -44,6 +44,7 @@ def _index(width: int, keys: np.ndarray, edges: np.ndarray) -> Iterator[bytes]:
     yield perfect_hash.fingerprints(distinct)[order].tobytes()
     yield first[order].astype("<i8").tobytes()
     yield count[order].astype("<i8").tobytes()
+    yield distinct.astype("<i8").tobytes()
     for level in levels:
         yield np.packbits(level).tobytes()
 
@@ -63,7 +64,8 @@ class ShardIndex:
         at += 4 * keys
         self.first = np.frombuffer(raw, "<i8", keys, at)
         self.count = np.frombuffer(raw, "<i8", keys, at + 8 * keys)
-        at += 16 * keys
+        self.keys = np.frombuffer(raw, "<i8", keys, at + 16 * keys)
+        at += 24 * keys
         self.levels = []
         for size in sizes.tolist():
             length = -(-size // 8)
@@ -129,16 +131,15 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             index = ShardIndex(row["index_file"])
-            keys = np.array(row["keys"], dtype=np.int64)
-            first, count = index.find(keys)
-            keys = np.repeat(keys, count)
+            first, count = index.find(index.keys)
+            keys = np.repeat(index.keys, count)
             documents = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
             begins, ends = index.edges[documents], index.edges[documents + 1]
             with open_random(row["ids_file"]) as file:
                 done = 0
                 while done < len(keys):
                     # Some documents at a time, by one read of the bytes from first to last.
-                    upto = max(done + 1, int(np.searchsorted(ends, begins[done] + (1 << 21), side="right")))
+                    upto = max(done + 1, int(np.searchsorted(ends, begins[done] + (1 << 19), side="right")))
                     file.seek(index.width * int(begins[done]))
                     stored = file.read(index.width * int(ends[upto - 1] - begins[done]))
                     raw = memoryview(np.frombuffer(stored, f"<u{index.width}").astype("<u4")).cast("B")
@@ -156,21 +157,13 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     done = upto
 
 
-def read_token_store(manifest: DataFrame, keys: DataFrame) -> DataFrame:
-    """Look up the documents of the given keys (one long column) in the shards.
+def read_token_store(manifest: DataFrame) -> DataFrame:
+    """Look up every key of every shard and read its documents.
 
     Returns (key, start, tokens, ids): the ids before the document in the whole store, its number of
-    ids, and the ids as little-endian unsigned 32-bit integers. A key that is not stored gives no row, a stored key asked for twice is
-    answered once. Keys are looked up shard by shard, each in constant time.
+    ids, and the ids as little-endian unsigned 32-bit integers. Single documents are found the same
+    way: take the shard of the key's range, and ask ``ShardIndex.find``.
     """
-    shards = manifest.orderBy("shard").select("shard", "first_key").collect()  # two numbers per shard
-    numbers = np.array([s.shard for s in shards] or [-1])
-    first_keys = np.array([s.first_key for s in shards[1:]], dtype=np.int64)
-
-    @F.pandas_udf("int")
-    def shard_of(key: pd.Series) -> pd.Series:
-        return pd.Series(numbers[np.searchsorted(first_keys, key.to_numpy(), side="right")])
-
-    wanted = keys.select(F.coalesce(F.col(keys.columns[0]).cast("long"), F.lit(NULL_KEY)).alias("key")).distinct()
-    asked = wanted.groupBy(shard_of("key").alias("shard")).agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    return asked.join(manifest, "shard").mapInArrow(_read, "key long, start long, tokens long, ids binary")
+    # Rows are few but stand for much data, so they are dealt out by number and not by their size.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return manifest.repartition(tasks, "shard").mapInArrow(_read, "key long, start long, tokens long, ids binary")
