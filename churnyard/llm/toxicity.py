@@ -131,10 +131,12 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray
         shares = []
         for weight in (1 - toxic, toxic):
             shares.append((np.einsum("r,rva->va", weight, said) + 0.5) / (weight.sum() + 1.5))
-        residual = (votes == 1) - np.outer(1 - toxic, shares[0][:, 0]) - np.outer(toxic, shares[1][:, 0])
-        spread = np.sqrt((residual**2).mean(axis=0)) + 1e-9
-        alike = np.abs((residual.T @ residual) / len(votes) / np.outer(spread, spread))
-        alike[alike < 0.1] = 0  # what chance alone gives
+        plain = [weight @ (votes == 1) / max(weight.sum(), 1e-9) for weight in (1 - toxic, toxic)]
+        residual = (votes == 1) - np.outer(1 - toxic, plain[0]) - np.outer(toxic, plain[1])
+        spread = np.sqrt((residual**2).mean(axis=0))
+        alike = np.abs(residual.T @ residual) / len(votes) / np.maximum(np.outer(spread, spread), 1e-9)
+        # No more than chance, or voters whose answers the class explains almost fully.
+        alike[(alike < 0.1) | (np.minimum.outer(spread, spread) < 0.1)] = 0
         np.fill_diagonal(alike, 1)
         evidence = np.einsum("rva,va,v->r", said, np.log(shares[1]) - np.log(shares[0]), 1 / alike.sum(axis=1))
         before, toxic = toxic, 1 / (1 + np.exp(-np.clip(evidence + np.log(prior / (1 - prior)), -30, 30)))
