@@ -36,12 +36,19 @@ def title_case(c: Column | str) -> Column:
     others their lower case. Hyphens and apostrophes start no word. Spark's ``initcap`` lowers
     whole strings with context rules that change two letters: a capital dotted I inside a word
     would become two characters, and a capital sigma at a word end would become the final form.
-    Those two are mapped to their single-character lower case first.
+    Those two are mapped to their single-character lower case first. A first character whose
+    title case is longer than itself, such as a sharp s or a ligature, stays as it is.
     """
     s = _col(c)
     s = F.regexp_replace(s, "(?<=[^ ])İ", "i")
     s = F.regexp_replace(s, "(?<=[^ ])Σ", "σ")
-    return F.initcap(s)
+
+
+    def title(word: Column) -> Column:
+        first = F.substring(word, 1, 1)
+        return F.concat(F.when(F.length(F.initcap(first)) == 1, F.initcap(first)).otherwise(first), F.lower(F.substr(word, F.lit(2))))
+
+    return F.array_join(F.transform(F.split(s, " ", -1), title), " ")
 
 
 def parse_feed_timestamp(c: Column | str) -> Column:

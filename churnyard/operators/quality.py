@@ -58,10 +58,10 @@ def check_accepted_values(df: DataFrame, col: str, values: Iterable) -> DataFram
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL key matches no parent key; repeated rows repeat.
 
-    The parent is reduced to its distinct non-NULL keys before the anti join, so repeated
-    parent rows cost nothing on the join side.
+    The anti join reads both sides straight from their shuffles, so adaptive execution can
+    split a child key that holds a large share of the rows.
     """
-    keys = parent.where(F.col(key).isNotNull()).select(F.col(key).alias("__parent_key")).distinct()
+    keys = parent.where(F.col(key).isNotNull()).select(F.col(key).alias("__parent_key"))
     return child.where(F.col(col).isNotNull()).join(
         keys, F.col(col) == F.col("__parent_key"), "left_anti"
     )

@@ -235,8 +235,11 @@ def ingest_after_landing_overwrite(spark: SparkSession, data_dir: str) -> DataFr
     follows; bronze keeps rows whose files are gone and ingests no file twice."""
     use_utc(spark)
     warehouse = Warehouse.fresh(spark, "overwrite")
-    for day in _days():
-        start, end = _midnight(day), _midnight(day + dt.timedelta(days=1))
+    days = list(_days())
+    for day in days:
+        # The first and last step also take what was written before and after these days.
+        start = None if day == days[0] else _midnight(day)
+        end = None if day == days[-1] else _midnight(day + dt.timedelta(days=1))
         for feed in FEED_NAMES:
             land_step(spark, data_dir, warehouse, feed, start, end, mode="overwrite")
         ingest_feeds_into(spark, warehouse)

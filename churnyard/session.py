@@ -25,13 +25,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for job state (tables, checkpoints, stored schemas).
 
-    It is the folder named by ``spark.checkpoint.dir``. Where the session has none, as in a
-    local test, one is made under the system temporary folder and set as the checkpoint dir.
+    It is the folder named by ``spark.checkpoint.dir``. Where a local session has none, one is made
+    under the system temporary folder and set as the checkpoint dir. On a cluster, executors could
+    not share such a folder, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="churnyard-")

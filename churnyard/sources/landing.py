@@ -28,6 +28,9 @@ CSV_OPTIONS = {
     # NULL is written as nothing and empty text as "", which read back as NULL and "".
     "nullValue": "",
     "emptyValue": '""',
+    # Text keeps the spaces around it.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -40,6 +43,8 @@ CSV_READ_OPTIONS = {
     "emptyValue": "",
     # Bind columns by header name: a file whose header differs from the schema fails.
     "enforceSchema": "false",
+    # Quoted text may hold line breaks.
+    "multiLine": "true",
     "mode": "FAILFAST",
 }
 

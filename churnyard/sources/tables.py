@@ -48,17 +48,17 @@ def register_table(spark: SparkSession, root: str, schema: str, name: str, fmt:
 
 
 def replace_table(
-    df: DataFrame, root: str, schema: str, name: str, fmt: str = "parquet", partition_by: list[str] | None = None
+    df: DataFrame, root: str, schema: str, name: str, fmt: str = "parquet", partition_by: list[str] | None = None, rebalance: bool = False
 ) -> DataFrame:
     """Replace a table in full with a query result and return the table.
 
-    A rebalance before the write lets adaptive execution size the output files instead of
-    writing one file per shuffle partition.
+    With ``rebalance`` a shuffle before the write lets adaptive execution size the output files;
+    without it a query that only selects columns is written without any shuffle.
     """
     spark = df.sparkSession
     ensure_schema(spark, root, schema)
     path = table_path(root, schema, name)
-    writer = df.hint("rebalance").write.mode("overwrite").format(fmt).option("path", path)
+    writer = (df.hint("rebalance") if rebalance else df).write.mode("overwrite").format(fmt).option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if spark.catalog.tableExists(f"{schema}.{name}"):

@@ -140,3 +140,9 @@ def test_risk_rules_null_operand_does_not_hold(spark):
     assert df.select(risk_column()).first()[0] == 25
     usa = df.withColumn("country", F.lit("USA"))
     assert usa.select(risk_column()).first()[0] == 85
+
+
+def test_title_case_keeps_the_length(spark):
+    names = ["ßeta", "ŉom", "ﬁn Ada", "ΐota", "  éVA  mcNAME"]
+    got = [r[0] for r in spark.createDataFrame([(n,) for n in names], "n string").select(title_case("n")).collect()]
+    assert got == ["ßeta", "ŉom", "ﬁn Ada", "ΐota", "  Éva  Mcname"]

@@ -113,3 +113,11 @@ def test_widen_refuses_type_change():
     assert grown.fieldNames() == ["amount", "id", "coupon_code"]
     with pytest.raises(SchemaConflict):
         widen(stored, T.StructType([T.StructField("id", T.LongType())]))
+
+
+def test_csv_landing_keeps_padded_and_multi_line_text(spark, tmp_path):
+    texts = [" u1 ", "  ", "", None, 'a "quoted", text', "two\nlines", "007"]  # made up for the test
+    df = spark.createDataFrame([(n, t, 1) for n, t in enumerate(texts)], "n int, t string, part int")
+    landing.land_csv(df, str(tmp_path / "csv"), partition_by=["part"])
+    back = landing.scan_partitioned(spark, str(tmp_path / "csv"), "csv", df.schema)
+    assert [r.t for r in back.orderBy("n").collect()] == texts
