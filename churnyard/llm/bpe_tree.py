@@ -99,9 +99,10 @@ def encode_texts(documents: DataFrame, ranks_path: str, text_column: str = "text
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(ranks_path, pattern)
         for column in texts:
-            lists = [codec.encode(text.as_py() or "") for text in column]
+            # As arrays at once: lists of numbers take nine times the memory.
+            lists = [np.array(codec.encode(text.as_py() or ""), dtype=np.int32) for text in column]
             edges = np.concatenate((np.zeros(1, np.int32), np.cumsum([len(ids) for ids in lists], dtype=np.int32)))
-            flat = np.fromiter((i for ids in lists for i in ids), np.int32, int(edges[-1]))
+            flat = np.concatenate(lists) if lists else np.empty(0, np.int32)
             yield pa.ListArray.from_arrays(pa.array(edges), pa.array(flat))
 
     return documents.withColumn(ids_column, encode(F.col(text_column)))
