@@ -19,8 +19,9 @@ subset share its signature, so similar sets meet without comparing all pairs.
 Equal sets are merged before signatures are dealt, and a signature's sets are first compared with
 two of them only: that of the smallest id, and one drawn at random. What this links is merged into
 components; only sets of different components that still share a signature are then compared pair by
-pair. So a large group of near
-copies costs a few comparisons a document, and no link between components is lost.
+pair, by codes of their shingles within the join, which gives out just the pairs that reach the
+threshold. So near copies cost a few comparisons a document, and no link between components is lost.
+Sets that resemble many others but stay below the threshold are still compared with each of them.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ from churnyard.llm.textbytes import LOWER, hash_spans, mix, text_slices, word_sp
 BLOCKS = 14
 SHINGLES_A_BLOCK = 12
 AGREE = 94
+# Larger sets are compared by their texts alone, so that rows with codes stay small.
+MOST_CODES = 4096
 _PAIRS = np.array([(0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (2, 3)])
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -158,6 +161,24 @@ def _compare(words: int, percent: int):
     return compare
 
 
+def short_codes(shingles: np.ndarray) -> np.ndarray | None:
+    """A 32-bit code for each shingle of a set, or None for a large set or one with equal codes.
+
+    Two sets have at least as many codes as shingles in common.
+    """
+    codes = (shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return codes if len(codes) <= MOST_CODES and len(np.unique(codes)) == len(codes) else None
+
+
+def _add_codes(words: int):
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = pa.array([short_codes(s) for s in shingle_sets(batch.column("text"), words)], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), codes], names=["id", "codes"])
+
+    return add
+
+
 def jaccard_components(
     documents: DataFrame,
     folder: RunFolder,
@@ -212,7 +233,6 @@ def jaccard_components(
     links = linked(tried)
     parts = connected_components(links, folder)
 
-
     def open_groups(parts: DataFrame) -> DataFrame:
         """The signatures whose sets lie in several components, with their sets."""
         placed = shared.select("signature", "id").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -229,9 +249,16 @@ def jaccard_components(
     links = links.union(linked(again.join(tried, ["a", "b"], "left_anti")))
     tried = tried.union(again)
     still_open = open_groups(connected_components(links, folder))
-    one, other = still_open.alias("x"), still_open.alias("y")
+    meets = F.expr("x.signature = y.signature and x.component <> y.component") & alike
+    close = folder.keep(still_open.alias("x").join(still_open.alias("y"), meets, "left_semi"))
+    codes = folder.keep(texts.join(close.select("id").distinct(), "id", "left_semi").mapInArrow(_add_codes(words), "id long, codes array<int>"))
+    coded = close.join(codes, "id")
+    reaches = F.expr(
+        f"x.codes is null or y.codes is null"
+        f" or {100 + percent} * size(array_intersect(x.codes, y.codes)) >= {percent} * (x.size + y.size)"
+    )
     apart = (
-        one.join(other, F.expr("x.signature = y.signature and x.id < y.id and x.component <> y.component") & alike)
+        coded.alias("x").join(coded.alias("y"), F.expr("x.id < y.id") & meets & reaches)
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     )
     parts = connected_components(links.union(linked(apart)), folder)
