@@ -63,6 +63,21 @@ def test_new_orders_column_is_added_as_nullable(spark, odd_dir):
     assert _rows(after.select(*expected.columns)) == _rows(expected)
 
 
+def test_new_column_in_an_old_file_is_kept(spark):
+    wh = Warehouse.fresh(spark, "t-old-file")
+    folder = wh.landing("orders").removeprefix("file:") + "/year=2026/month=1/day=1/hour=0/minute=0"
+    os.makedirs(folder)
+    # Made-up orders; the second file arrives later but carries an older modification time.
+    for name, line in (("a", '{"id": "o1"}'), ("b", '{"id": "o2", "coupon_code": "TEN"}')):
+        with open(f"{folder}/{name}.json", "w") as f:
+            f.write(line + "\n")
+        if name == "b":
+            os.utime(f"{folder}/b.json", (1_600_000_000, 1_600_000_000))
+        ingest_feeds_into(spark, wh, ["orders"])
+    table = bronze_table(spark, bronze_target(wh, "orders"))
+    assert _rows(table.select("id", "coupon_code")) == Counter([("o1", None), ("o2", "TEN")])
+
+
 def test_reordered_csv_header_fails(spark, odd_dir):
     wh = Warehouse.fresh(spark, "t-header")
     rows = _hours(spark, odd_dir, "events", 0, 2)
@@ -113,6 +128,7 @@ def test_widen_refuses_type_change():
     assert grown.fieldNames() == ["amount", "id", "coupon_code"]
     with pytest.raises(SchemaConflict):
         widen(stored, T.StructType([T.StructField("id", T.LongType())]))
+    assert widen(stored, T.StructType([T.StructField("id", T.LongType())]), text_reads_all=True) == stored
 
 
 def test_csv_landing_keeps_padded_and_multi_line_text(spark, tmp_path):
