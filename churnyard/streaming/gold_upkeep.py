@@ -14,9 +14,9 @@ includes, so a batch that is applied again after a failure (a retried micro-batc
 before the progress marker was written) changes nothing. The gold table is readable between
 batches.
 
-Without a transactional table format the bucket rewrite is not atomic: a failure in the middle
-of a write can leave a bucket partly written. Rerunning the same batch repairs it, because the
-state tables it reads are rewritten whole per bucket and gold is recomputed from them.
+Without a transactional table format the bucket rewrite is not atomic: a run that stops between
+removing a bucket and writing it anew loses that bucket's history, and a rerun does not restore it.
+Rebuild the folder from all feed rows after such a stop.
 """
 
 from __future__ import annotations
