@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,63 +22,26 @@ from churnyard.operators.scoring import CATEGORICAL_INPUTS, NUMERIC_INPUTS, Logi
 REGISTRY_SCHEMA = "model_name string, version int, stage string, feature string, weight double, registered_at timestamp"
 
 
-def category_levels(gold: DataFrame, columns=CATEGORICAL_INPUTS, max_levels: int = 50) -> dict[str, list[str]]:
-    """The levels of each categorical input, most frequent first, at most ``max_levels`` each.
-
-    One small aggregate per column; rarer levels share the all-zero encoding.
-    """
-    levels = {}
-    for c in columns:
-        rows = (
-            gold.where(F.col(c).isNotNull()).groupBy(c).count()
-            .orderBy(F.col("count").desc(), F.col(c)).limit(max_levels).collect()
-        )
-        levels[c] = [r[c] for r in rows]
-    return levels
-
-
-def design_columns(levels: dict[str, list[str]]) -> dict[str, F.Column]:
-    """The model's input columns: numeric inputs with NULL as 0, and one 0/1 column per level.
-    Names are the registry feature names."""
-    cols = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in NUMERIC_INPUTS}
-    for c, values in levels.items():
-        for v in values:
-            cols[f"{c}={v}"] = F.when(F.col(c) == F.lit(v), 1.0).otherwise(0.0)
-    return cols
-
-
 def train_logistic(gold: DataFrame, label: str = "churn", reg_param: float = 0.01, max_iter: int = 30):
     """Fit a logistic regression of ``label`` (1/0) on the model inputs; NULL labels are left out.
 
-    Inputs are standardised inside the fit for stable convergence; the returned coefficients
-    are mapped back to the raw inputs. Returns the model as a ``LogisticChurnModel``.
+    Numeric inputs count NULL as 0; every level of a categorical input has a weight of its own, and
+    NULL has none. Inputs are standardised inside the fit, and the coefficients are those of the raw
+    inputs. Returns the model as a ``LogisticChurnModel``.
     """
-    levels = category_levels(gold)
-    design = design_columns(levels)
-    names = list(design)
-    safe = [f"x{i}" for i in range(len(names))]
-    rows = gold.where(F.col(label).isNotNull()).select(
-        *[design[n].alias(s) for n, s in zip(names, safe)], F.col(label).cast("double").alias("label")
-    )
-    assembler = VectorAssembler(inputCols=safe, outputCol="raw")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    fitted = Pipeline(stages=[assembler, scaler, lr]).fit(rows)
-    scaler_model, lr_model = fitted.stages[1], fitted.stages[2]
-    mean = scaler_model.mean.toArray()
-    std = scaler_model.std.toArray()
-    coef = lr_model.coefficients.toArray()
-    intercept = float(lr_model.intercept)
-    numeric, lv = {}, {}
-    for i, n in enumerate(names):
-        w = float(coef[i] / std[i]) if std[i] > 0 else 0.0
-        intercept -= w * float(mean[i])
-        if "=" in n:
-            col, value = n.split("=", 1)
-            lv[(col, value)] = w
-        else:
-            numeric[n] = w
-    return LogisticChurnModel(intercept, numeric, lv)
+    numeric = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC_INPUTS]
+    rows = gold.where(F.col(label).isNotNull()).select(*numeric, *CATEGORICAL_INPUTS, F.col(label).cast("double").alias("label"))
+    codes, slots = [f"{c}_code" for c in CATEGORICAL_INPUTS], [f"{c}_slots" for c in CATEGORICAL_INPUTS]
+    fitted = Pipeline(stages=[
+        StringIndexer(inputCols=CATEGORICAL_INPUTS, outputCols=codes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=codes, outputCols=slots),  # leaves out the last code, that of NULL
+        VectorAssembler(inputCols=[*NUMERIC_INPUTS, *slots], outputCol="features"),
+        LogisticRegression(regParam=reg_param, maxIter=max_iter),
+    ]).fit(rows)
+    levels = [(c, v) for c, values in zip(CATEGORICAL_INPUTS, fitted.stages[0].labelsArray) for v in values]
+    weights = fitted.stages[-1].coefficients.toArray().tolist()
+    n = len(NUMERIC_INPUTS)
+    return LogisticChurnModel(fitted.stages[-1].intercept, dict(zip(NUMERIC_INPUTS, weights)), dict(zip(levels, weights[n:], strict=True)))
 
 
 def registry_rows(spark: SparkSession, model: LogisticChurnModel, name: str, version: int, stage: str,

@@ -51,9 +51,10 @@ def written_between(df: DataFrame, start: dt.datetime | None, end: dt.datetime |
 
 
 def land_step(spark: SparkSession, data_dir: str, warehouse: Warehouse, feed: str,
-              start: dt.datetime | None = None, end: dt.datetime | None = None, mode: str = "append") -> None:
+              start: dt.datetime | None = None, end: dt.datetime | None = None, mode: str = "append",
+              partition_by: list[str] | None = None) -> None:
     rows = written_between(feeds.feed(spark, data_dir, feed), start, end)
-    landing.land_feed(rows, warehouse.landing(feed), feed, mode)
+    landing.land_feed(rows, warehouse.landing(feed), feed, mode, partition_by)
 
 
 def ingest_feeds_into(spark: SparkSession, warehouse: Warehouse, names=FEED_NAMES, fmt_known: bool = True) -> dict[str, int]:

@@ -13,60 +13,37 @@ from churnyard.session import DEFAULT_AS_OF, use_utc
 from churnyard.sources import feeds
 from churnyard.streaming.gold_upkeep import GoldUpkeep
 
-# Replay grain of the incremental job: one merge per this many hours of write time.
-REPLAY_HOURS = 24
-
-
-# Most hash buckets the upkeep state gets by default; larger state can pass its own count.
-MAX_STATE_BUCKETS = 64
 
+def replay_windows(spark: SparkSession, data_dir: str, minutes: int = 10) -> list[tuple[int, dt.datetime, dt.datetime]]:
+    """The write-time windows that hold feed rows, oldest first: (start in epoch seconds, start, end)."""
+    starts = None
+    for name in ("users", "orders", "events"):
+        found = feeds.feed(spark, data_dir, name).where("insert_timestamp is not null").select(
+            F.window(F.col("insert_timestamp").cast("timestamp"), f"{minutes} minutes")["start"].alias("start")
+        )
+        starts = found if starts is None else starts.union(found)
+    # One row a window reaches the driver, however many rows the feeds hold.
+    rows = starts.distinct().select(F.unix_seconds("start").alias("id"), "start").orderBy("id").collect()
+    return [(r["id"], r["start"], r["start"] + dt.timedelta(minutes=minutes)) for r in rows]
 
-def state_buckets(spark: SparkSession) -> int:
-    """Hash buckets of the upkeep state: the session's shuffle parallelism, at most
-    ``MAX_STATE_BUCKETS``. Fixed for the life of a state folder."""
-    return max(1, min(MAX_STATE_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
 
+def merge_feed_batches(spark: SparkSession, data_dir: str, root: str, minutes: int = 10) -> DataFrame:
+    """Merge the feeds into the gold state under ``root``, one write-time window at a time.
 
-def replay_windows(spark: SparkSession, data_dir: str, hours: int = REPLAY_HOURS) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Consecutive write-time windows covering every feed row, oldest first."""
-    bounds = None
-    for name in ("users", "orders", "events"):
-        row = feeds.feed(spark, data_dir, name).agg(
-            F.min("insert_timestamp").alias("lo"), F.max("insert_timestamp").alias("hi")
-        ).first()
-        if row["lo"] is None:
-            continue
-        lo, hi = row["lo"], row["hi"]
-        bounds = (lo, hi) if bounds is None else (min(bounds[0], lo), max(bounds[1], hi))
-    if bounds is None:
-        return []
-    start = bounds[0].replace(hour=0, minute=0, second=0, microsecond=0)
-    step = dt.timedelta(hours=hours)
-    out = []
-    while start <= bounds[1]:
-        out.append((start, start + step))
-        start += step
-    return out
+    Windows that are part of the state already are skipped, so a run over an existing folder resumes
+    at the first window not yet merged. Returns the gold table after the last window."""
+    upkeep = GoldUpkeep(use_utc(spark), root, DEFAULT_AS_OF)
+    done = upkeep.last_batch()
+    for batch_id, start, end in replay_windows(spark, data_dir, minutes):
+        if done is None or batch_id > done:
+            upkeep.apply(batch_id, *[written_between(feeds.feed(spark, data_dir, n), start, end) for n in ("users", "orders", "events")])
+    return upkeep.gold()
 
 
 def incremental_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feeds in write-time batches, oldest first; after each batch, upsert the gold
-    rows of every user the batch touched, recomputed over all rows landed so far. A restart
-    resumes at the first batch not yet merged. Returns the gold table after the last batch."""
-    use_utc(spark)
-    upkeep = GoldUpkeep(spark, f"{Warehouse.fresh(spark, 'incremental').root}/gold_upkeep", DEFAULT_AS_OF,
-                        state_buckets(spark))
-    done = upkeep.last_batch()
-    for batch_id, (start, end) in enumerate(replay_windows(spark, data_dir)):
-        if done is not None and batch_id <= done:
-            continue
-        upkeep.apply(
-            batch_id,
-            written_between(feeds.feed_users(spark, data_dir), start, end),
-            written_between(feeds.feed_orders(spark, data_dir), start, end),
-            written_between(feeds.feed_events(spark, data_dir), start, end),
-        )
-    return upkeep.gold()
+    """Replay the feeds in ten-minute landing batches, oldest first; after each batch, the gold rows
+    of every user it touched are recomputed over all rows landed so far."""
+    return merge_feed_batches(spark, data_dir, f"{Warehouse.fresh(spark, 'incremental').root}/gold_upkeep")
 
 
 _FEED_TAG = "__feed"
@@ -83,36 +60,33 @@ def _tagged(stream: DataFrame, name: str, all_columns: dict[str, list]) -> DataF
     return stream.select(*cols)
 
 
-def streaming_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the three feeds as one checkpointed stream and merge each micro-batch into the gold
-    features. A retried micro-batch reuses its id and merges nothing twice; a restart resumes
-    from the checkpoint. Returns the gold table once all available rows have been read."""
+def stream_gold(spark: SparkSession, data_dir: str, root: str, files_per_batch: int = 100) -> DataFrame:
+    """Read the three feeds as one checkpointed stream and merge each micro-batch into the gold state
+    under ``root``. A retried micro-batch reuses its id and merges nothing twice; a run over an
+    existing folder resumes from its checkpoint. Returns gold once all available rows have been read."""
     use_utc(spark)
-    warehouse = Warehouse.fresh(spark, "streaming")
-    upkeep_root = f"{warehouse.root}/gold_upkeep"
+    state = f"{root}/gold_upkeep"
     schemas = {name: feeds.feed(spark, data_dir, name).schema.fields for name in ("users", "orders", "events")}
     streams = []
-    for name in ("users", "orders", "events"):
-        stream = feeds.feed_stream(spark, data_dir, name).option("maxFilesPerTrigger", 100).load()
+    for name in schemas:
+        stream = feeds.feed_stream(spark, data_dir, name).option("maxFilesPerTrigger", files_per_batch).load()
         streams.append(_tagged(stream, name, schemas))
-    union = streams[0].unionByName(streams[1]).unionByName(streams[2])
-
-    buckets = state_buckets(spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        upkeep = GoldUpkeep(use_utc(session), upkeep_root, DEFAULT_AS_OF, buckets)
-        cached = batch.checkpoint(eager=True)
-        parts = {
-            name: cached.where(F.col(_FEED_TAG) == name).select(f"{name}.*") for name in ("users", "orders", "events")
-        }
-        upkeep.apply(batch_id, parts["users"], parts["orders"], parts["events"], record_progress=False)
+        rows = batch.checkpoint(eager=True)
+        parts = [rows.where(F.col(_FEED_TAG) == name).select(f"{name}.*") for name in schemas]
+        GoldUpkeep(use_utc(batch.sparkSession), state, DEFAULT_AS_OF).apply(batch_id, *parts)
 
     query = (
-        union.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", warehouse.checkpoint("gold_stream"))
+        streams[0].unionByName(streams[1]).unionByName(streams[2]).writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{root}/_checkpoints/gold_stream")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return GoldUpkeep(spark, upkeep_root, DEFAULT_AS_OF, buckets).gold()
+    return GoldUpkeep(spark, state, DEFAULT_AS_OF).gold()
+
+
+def streaming_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep gold current from the three feeds read as a stream, and return it once all is read."""
+    return stream_gold(spark, data_dir, Warehouse.fresh(spark, "streaming").root)

@@ -5,7 +5,6 @@ Layout under the root::
     tables/<schema>/<table>      bronze, silver, gold, predictions and stored check failures
     _checkpoints/<table>         one streaming checkpoint per bronze table
     _schemas/<table>             the inferred schema of each bronze table
-    _models/<name>/v<version>    trained models
     landing/<feed>               landing folders, when a job lands feed rows itself
 """
 
@@ -50,9 +49,6 @@ class Warehouse:
     def landing(self, feed: str) -> str:
         return f"{self.root}/landing/{feed}"
 
-    def model_dir(self, name: str, version: int) -> str:
-        return f"{self.root}/_models/{name}/v{version}"
-
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         return tables.replace_table(df, self.tables_root, self.schema, name, partition_by=partition_by)
 

@@ -69,12 +69,10 @@ def land_csv(df: DataFrame, path: str, mode: str = "append", partition_by: list[
     _writer(df, mode, partition_by or PARTITION_COLUMNS).options(**CSV_OPTIONS).csv(path)
 
 
-def land_feed(df: DataFrame, path: str, feed: str, mode: str = "append") -> None:
+def land_feed(df: DataFrame, path: str, feed: str, mode: str = "append", partition_by: list[str] | None = None) -> None:
     """Land a feed in its own format: users and orders as JSON lines, events as CSV."""
-    if FORMAT_OF_FEED[feed] == "json":
-        land_json(df, path, mode)
-    else:
-        land_csv(df, path, mode)
+    land = land_json if FORMAT_OF_FEED[feed] == "json" else land_csv
+    land(df, path, mode, partition_by)
 
 
 def scan_partitioned(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:

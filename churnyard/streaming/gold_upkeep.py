@@ -1,31 +1,25 @@
 """Incremental upkeep of the gold churn features, batch by batch.
 
-Rather than rebuilding gold from all history after every landing batch, the job keeps per-user
-state that merges: order totals (count, sums, latest time), event totals (count, earliest-event
-key, latest time), the distinct (user, session) pairs, and the silver user rows. A batch is
-reduced to per-user partials, merged into the state of the users it touches, and only those
-users' gold rows are recomputed and replaced.
-
-Every state table and the gold table are Parquet tables partitioned by a hash bucket of
-``user_id``; a batch rewrites only the buckets of the users it touches (dynamic partition
-overwrite), after materialising the new bucket contents with a reliable checkpoint so a table is
-never overwritten while it is being read. Each merged state row records the last batch it
-includes, so a batch that is applied again after a failure (a retried micro-batch, or a restart
-before the progress marker was written) changes nothing. The gold table is readable between
-batches.
-
-Without a transactional table format the bucket rewrite is not atomic: a run that stops between
-removing a bucket and writing it anew loses that bucket's history, and a rerun does not restore it.
-Rebuild the folder from all feed rows after such a stop.
+Rather than rebuilding gold from all history after every landing batch, the job reduces each batch
+to small per-user tables that merge: silver user rows, order totals, event totals and distinct
+(user, session) pairs. The gold rows of the users that a batch touches are then computed anew from
+the tables of all batches.
+
+Each batch writes a new folder and changes no older one. It counts once a line in ``commits`` names
+the folders that hold the state, so a run that stops halfway leaves the state as it was, and a batch
+that is applied again changes nothing. Now and then the folders are merged into a new one, so that a
+batch never reads more than ``merge_every`` of them. Replaced folders stay until their owner
+removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnyard.functions import parse_feed_timestamp
@@ -33,199 +27,126 @@ from churnyard.operators import features, silver
 from churnyard.operators.stats import earliest_platform_key
 from churnyard.session import DEFAULT_AS_OF
 
-DEFAULT_BUCKETS = 64
+_COMMIT = "batch long, folders array<string>"
 
-_EVENT_KEY = "first_key"
 
+def _merged_orders(partials: DataFrame) -> DataFrame:
+    sums = [F.sum(c).alias(c) for c in ("order_count", "total_amount", "total_item")]
+    return partials.groupBy("user_id").agg(*sums, F.max("last_transaction").alias("last_transaction"))
 
-def bucket_of(user_id: str = "user_id", buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(user_id)), F.lit(buckets)).cast("int")
+
+def _merged_events(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("user_id").agg(
+        F.sum("event_count").alias("event_count"), F.min("first_key").alias("first_key"), F.max("last_event").alias("last_event")
+    )
+
+
+def _latest_gold(rows: DataFrame) -> DataFrame:
+    """Of each user's gold rows those of the last batch that touched the user."""
+    latest = F.max("batch").over(Window.partitionBy("user_id"))
+    return rows.withColumn("latest", latest).where("batch = latest").drop("latest")
+
+
+_MERGE = {
+    "users": lambda rows: rows,
+    "orders": _merged_orders,
+    "events": _merged_events,
+    "sessions": lambda rows: rows.distinct(),
+    "gold": _latest_gold,
+}
 
 
 @dataclass
 class GoldUpkeep:
-    """State and gold tables under one folder, kept current one batch at a time."""
+    """State and gold tables under one folder, kept current one batch at a time.
+
+    Batches are applied in ascending order of their ids by one writer. A new object over an existing
+    folder goes on where the last one stopped, whatever the session's settings.
+    """
 
     spark: SparkSession
     root: str
     as_of: dt.datetime = DEFAULT_AS_OF
-    buckets: int = DEFAULT_BUCKETS
-
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
+    merge_every: int = 16
 
-    # -- reading --------------------------------------------------------------------------
-
-    def _read(self, name: str, touched_buckets: list[int] | None = None) -> DataFrame | None:
+    def _committed(self) -> tuple[int | None, list[str]]:
+        """The last batch that counts, and the folders that hold the state after it."""
         try:
-            df = self.spark.read.parquet(self.path(name))
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-        if touched_buckets is not None:
-            df = df.where(F.col("bucket").isin(touched_buckets))
-        return df
+            commits = self.spark.read.schema(_COMMIT).json(f"{self.root}/commits")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return None, []
+        last = commits.agg(F.max(F.struct("batch", "folders")).alias("last")).first()["last"]
+        return (last["batch"], last["folders"]) if last else (None, [])
 
-    def gold(self) -> DataFrame:
-        """The gold table as of the last merged batch, in the gold column order."""
-        df = self._read("gold")
-        if df is None:
-            return features.empty_gold(self.spark)
-        return df.select(*features.GOLD_COLUMNS)
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        return _MERGE[table](self.spark.read.parquet(*[f"{self.root}/{f}/{table}" for f in folders]))
 
     def last_batch(self) -> int | None:
-        try:
-            rows = self.spark.read.text(self.path("_progress"), wholetext=True).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return None
-            raise
-        return json.loads(rows[0]["value"])["batch"] if rows else None
-
-    def _mark(self, batch_id: int) -> None:
-        doc = json.dumps({"batch": batch_id})
-        self.spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(self.path("_progress"))
-
-    # -- writing --------------------------------------------------------------------------
-
-    def _replace_buckets(self, name: str, df: DataFrame) -> None:
-        """Overwrite only the bucket partitions present in ``df``.
+        """The last batch that is part of gold; None before the first."""
+        return self._committed()[0]
 
-        Rows are shuffled by bucket first, so each bucket is written by one task (state holds
-        one row per user or per session, so buckets are even), then materialised so the table
-        is not read while it is overwritten.
-        """
-        materialised = df.repartition("bucket").checkpoint(eager=True)
-        (
-            materialised.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path(name))
-        )
-
-    # -- one batch ------------------------------------------------------------------------
+    def gold(self) -> DataFrame:
+        """The gold table as of the last applied batch, in the gold column order."""
+        _, folders = self._committed()
+        return self._read("gold", folders).select(*features.GOLD_COLUMNS) if folders else features.empty_gold(self.spark)
 
-    def apply(self, batch_id: int, raw_users: DataFrame | None, raw_orders: DataFrame | None,
-              raw_events: DataFrame | None, record_progress: bool = True) -> None:
-        """Merge one batch of raw feed rows and replace the gold rows of the users it touches.
+    def apply(self, batch_id: int, raw_users: DataFrame, raw_orders: DataFrame, raw_events: DataFrame) -> None:
+        """Take in one batch of raw feed rows and replace the gold rows of the users it touches.
 
-        Rows with a NULL user id never reach gold and are skipped. Applying the same batch id
-        twice leaves every table as after the first time.
+        Rows with a NULL user id never reach gold and are skipped. A batch that is not newer than the
+        last applied one is already part of gold and is skipped.
         """
-        b = bucket_of(buckets=self.buckets)
-        users = None if raw_users is None else silver.clean_users(raw_users).where(F.col("user_id").isNotNull()).withColumn("bucket", b)
-        orders = None if raw_orders is None else silver.clean_orders(raw_orders).where(F.col("user_id").isNotNull()).withColumn("bucket", b)
-        events = None if raw_events is None else silver.clean_events(raw_events).where(F.col("user_id").isNotNull()).withColumn("bucket", b)
-
-        touched_parts = [d.select("bucket", "user_id") for d in (users, orders, events) if d is not None]
-        if not touched_parts:
-            return
-        touched = touched_parts[0]
-        for t in touched_parts[1:]:
-            touched = touched.unionByName(t)
-        touched = touched.distinct().checkpoint(eager=True)
-        # At most one int per bucket reaches the driver: the partitions this batch rewrites.
-        buckets = sorted(r["bucket"] for r in touched.select("bucket").distinct().collect())
-        if not buckets:
-            if record_progress:
-                self._mark(batch_id)
+        last, folders = self._committed()
+        if last is not None and batch_id <= last:
             return
-
-        if users is not None:
-            self._merge_user_rows(batch_id, users, buckets)
-        if orders is not None:
-            self._merge_orders(batch_id, orders, buckets)
-        if events is not None:
-            self._merge_events(batch_id, events, buckets)
-        self._rebuild_gold(touched, buckets)
-        if record_progress:
-            self._mark(batch_id)
-
-    def _merge_user_rows(self, batch_id: int, users: DataFrame, buckets: list[int]) -> None:
-        new = users.withColumn("batch", F.lit(batch_id))
-        old = self._read("user_rows", buckets)
-        if old is not None:
-            new = old.where(F.col("batch") != batch_id).unionByName(new)
-        self._replace_buckets("user_rows", new)
-
-    def _merge_state(self, name: str, batch_id: int, partial: DataFrame, buckets: list[int], aggs: list) -> None:
-        partial = partial.withColumn("through", F.lit(batch_id))
-        old = self._read(name, buckets)
-        if old is not None:
-            applied = old.where(F.col("through") >= batch_id).select("user_id")
-            partial = partial.join(applied, "user_id", "left_anti")
-            partial = old.unionByName(partial)
-        merged = partial.groupBy("bucket", "user_id").agg(*aggs, F.max("through").alias("through"))
-        self._replace_buckets(name, merged)
-
-    def _merge_orders(self, batch_id: int, orders: DataFrame, buckets: list[int]) -> None:
-        partial = orders.groupBy("bucket", "user_id").agg(
+        folder = f"batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+        for table, rows in _partials(raw_users, raw_orders, raw_events).items():
+            rows.write.parquet(f"{self.root}/{folder}/{table}")
+        folders = [*folders, folder]
+        gold = self._touched_gold(folder, folders).withColumn("batch", F.lit(batch_id).cast("long"))
+        gold.write.parquet(f"{self.root}/{folder}/gold")
+        if len(folders) > self.merge_every:
+            merged = f"merged-{batch_id}-{uuid.uuid4().hex[:8]}"
+            for table in _MERGE:
+                self._read(table, folders).write.parquet(f"{self.root}/{merged}/{table}")
+            folders = [merged]
+        self.spark.createDataFrame([(batch_id, folders)], _COMMIT).coalesce(1).write.mode("append").json(f"{self.root}/commits")
+
+    def _touched_gold(self, folder: str, folders: list[str]) -> DataFrame:
+        """The gold rows of the users in ``folder``, computed from all ``folders``."""
+        new = [self._read(table, [folder]).select("user_id") for table in ("users", "orders", "events")]
+        touched = new[0].union(new[1]).union(new[2]).distinct()
+        users, orders, events, sessions = (
+            self._read(table, folders).join(touched, "user_id", "left_semi") for table in ("users", "orders", "events", "sessions")
+        )
+        counts = sessions.groupBy("user_id").agg(F.count("session_id").alias("session_count"))
+        events = events.join(counts, "user_id", "left").select(
+            "user_id", F.col("first_key.platform").alias("platform"), "event_count",
+            F.coalesce("session_count", F.lit(0).cast("long")).alias("session_count"), "last_event",
+        )
+        return features.recency_features(features.join_user_stats(users, orders, events), self.as_of)
+
+
+def _partials(raw_users: DataFrame, raw_orders: DataFrame, raw_events: DataFrame) -> dict[str, DataFrame]:
+    """One batch's rows as the per-user tables that are kept."""
+    known = F.col("user_id").isNotNull()
+    orders = silver.clean_orders(raw_orders).where(known)
+    events = silver.clean_events(raw_events).where(known)
+    time = parse_feed_timestamp("date")
+    return {
+        "users": silver.clean_users(raw_users).where(known),
+        "orders": orders.groupBy("user_id").agg(
             F.count(F.lit(1)).alias("order_count"),
             F.sum("amount").alias("total_amount"),
             F.sum("item_count").alias("total_item"),
             F.max("creation_date").alias("last_transaction"),
-        )
-        self._merge_state("order_state", batch_id, partial, buckets, [
-            F.sum("order_count").alias("order_count"),
-            F.sum("total_amount").alias("total_amount"),
-            F.sum("total_item").alias("total_item"),
-            F.max("last_transaction").alias("last_transaction"),
-        ])
-
-    def _merge_events(self, batch_id: int, events: DataFrame, buckets: list[int]) -> None:
-        ts = parse_feed_timestamp("date")
-        partial = events.groupBy("bucket", "user_id").agg(
+        ),
+        "events": events.groupBy("user_id").agg(
             F.count(F.lit(1)).alias("event_count"),
-            F.min(earliest_platform_key(ts, F.col("event_id"), F.col("platform"))).alias(_EVENT_KEY),
-            F.max(ts).alias("last_event"),
-        )
-        self._merge_state("event_state", batch_id, partial, buckets, [
-            F.sum("event_count").alias("event_count"),
-            F.min(_EVENT_KEY).alias(_EVENT_KEY),
-            F.max("last_event").alias("last_event"),
-        ])
-        sessions = events.where(F.col("session_id").isNotNull()).select("bucket", "user_id", "session_id")
-        old = self._read("session_state", buckets)
-        if old is not None:
-            sessions = old.unionByName(sessions)
-        self._replace_buckets("session_state", sessions.distinct())
-
-    def _rebuild_gold(self, touched: DataFrame, buckets: list[int]) -> None:
-        users = self._read("user_rows", buckets)
-        orders = self._read("order_state", buckets)
-        events = self._read("event_state", buckets)
-        sessions = self._read("session_state", buckets)
-        old_gold = self._read("gold", buckets)
-        if users is None or orders is None or events is None:
-            recomputed = None
-        else:
-            keys = touched.select("bucket", "user_id")
-            session_counts = (
-                sessions.join(keys, ["bucket", "user_id"], "left_semi")
-                .groupBy("bucket", "user_id").agg(F.count(F.lit(1)).alias("session_count"))
-                if sessions is not None else None
-            )
-            ev = events.join(keys, ["bucket", "user_id"], "left_semi").select(
-                "bucket", "user_id", F.col(_EVENT_KEY)["platform"].alias("platform"), "event_count", "last_event"
-            )
-            if session_counts is not None:
-                ev = ev.join(session_counts, ["bucket", "user_id"], "left")
-            else:
-                ev = ev.withColumn("session_count", F.lit(None).cast("long"))
-            ev = ev.withColumn("session_count", F.coalesce(F.col("session_count"), F.lit(0)).cast("long"))
-            od = orders.join(keys, ["bucket", "user_id"], "left_semi").drop("through")
-            us = users.join(keys, ["bucket", "user_id"], "left_semi").drop("batch")
-            joined = us.join(od, ["bucket", "user_id"]).join(ev.drop("through"), ["bucket", "user_id"])
-            recomputed = features.recency_features(joined.select("bucket", *features.JOINED_COLUMNS), self.as_of)
-        parts = []
-        if old_gold is not None:
-            parts.append(old_gold.join(touched, ["bucket", "user_id"], "left_anti"))
-        if recomputed is not None:
-            parts.append(recomputed.select(*old_gold.columns) if old_gold is not None else recomputed)
-        if not parts:
-            return
-        new_gold = parts[0]
-        for p in parts[1:]:
-            new_gold = new_gold.unionByName(p)
-        self._replace_buckets("gold", new_gold)
+            F.min(earliest_platform_key(time, F.col("event_id"), F.col("platform"))).alias("first_key"),
+            F.max(time).alias("last_event"),
+        ),
+        "sessions": events.where(F.col("session_id").isNotNull()).select("user_id", "session_id").distinct(),
+    }

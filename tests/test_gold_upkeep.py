@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
+
 from churnyard.operators import features, silver
 from churnyard.plans.ingest_jobs import written_between
 from churnyard.plans.warehouse import Warehouse
@@ -19,15 +21,31 @@ def _rows(df):
     return Counter(tuple(r) for r in df.select(*features.GOLD_COLUMNS).collect())
 
 
-def test_batches_merge_to_batch_gold(spark, odd_dir):
-    upkeep = GoldUpkeep(spark, Warehouse.fresh(spark, "t-upkeep").root + "/state", buckets=4)
+def _stop(*_):
+    raise InterruptedError
+
+
+def test_batches_merge_to_batch_gold(spark, odd_dir, monkeypatch):
+    root = Warehouse.fresh(spark, "t-upkeep").root + "/state"
+    upkeep = GoldUpkeep(spark, root, merge_every=2)
     windows = [(START + dt.timedelta(hours=12 * i), START + dt.timedelta(hours=12 * (i + 1))) for i in range(3)]
     for i, (lo, hi) in enumerate(windows):
         parts = [written_between(feeds.feed(spark, odd_dir, n), lo, hi) for n in ("users", "orders", "events")]
+        if i == 1:
+            # A run that stops before its batch counts, then a new one with another shuffle setting.
+            with monkeypatch.context() as patch:
+                patch.setattr(GoldUpkeep, "_touched_gold", _stop)
+                with pytest.raises(InterruptedError):
+                    upkeep.apply(i, *parts)
+            monkeypatch.setattr(upkeep, "merge_every", 1)
+            spark.conf.set("spark.sql.shuffle.partitions", "3")
+            assert upkeep.last_batch() == 0
         upkeep.apply(i, *parts)
         if i == 1:
             # A retried batch: merging it again must not double any count.
             upkeep.apply(i, *parts)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    upkeep = GoldUpkeep(spark, root)
     lo, hi = windows[0][0], windows[-1][1]
     expected = features.churn_features(
         silver.clean_users(written_between(feeds.feed_users(spark, odd_dir), lo, hi)),

@@ -46,3 +46,15 @@ def test_trained_model_ranks_churners_higher(spark, sf001):
     scored = predictions.join(labels.dropDuplicates(["user_id"]), "user_id")
     assert predictions.count() == gold.gold_of(spark, sf001).count()
     assert training.roc_auc(scored) >= 0.65
+
+
+def test_training_keeps_all_levels_and_adds_versions(spark, tmp_path):
+    # Made-up customers from 120 countries; those of country 7 churn.
+    rows = spark.range(1200).selectExpr(
+        "concat('c', id % 120) as country", "'web' as canal", "if(id % 5 = 0, null, 'ios') as platform",
+        "int(id % 120 = 7) as churn", *[f"id % 3 as {c}" for c in scoring.NUMERIC_INPUTS],
+    )
+    models = [training_jobs.train_next_version(rows, str(tmp_path / "registry")) for _ in range(2)]
+    assert [m.version for m in models] == [1, 2]
+    weights = {level: w for (column, level), w in models[1].levels.items() if column == "country"}
+    assert len(weights) == 120 and max(weights, key=weights.get) == "c7"
