@@ -68,17 +68,27 @@ MENTIONS = (
     (3, 0.5, "licen[cs]e {name}"),
 )
 
-# A text without any of these has no detection; spaces mark where a word starts.
+# Wordings that tell by themselves, without any of the words above around them: license label,
+# a keyword that the wording always holds, tier, confidence, and the wording.
+SIGNATURES = (
+    ("public-domain", "public domain", 1, 0.9, "(?:released|placed|put|dedicated|donated|committed) (?:in|into|to) the public domain"),
+    ("public-domain", "public domain", 3, 0.5, "(?<! not )(?<! not in )(?<! not in the )public domain"),
+    ("proprietary", "all rights reserved", 3, 0.5, "all rights reserved"),
+)
+
+# A text without any of these, and without a signature's keyword, has no detection; spaces mark
+# where a word starts.
 KEYWORDS = (" licen", " spdx", " under ", " subject to", " governed by", " covered by")
 
 _NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _rules(phrases: dict[str, str]) -> Column:
-    """All rules as one constant array: base phrases in tier 0, then every name in every mention."""
+    """All rules as one constant array: base phrases in tier 0, every name in every mention, signatures."""
     rows = [(phrase, label, 0, 1.0, f" {phrase}(?= |$)") for phrase, label in phrases.items()]
     for label, (keyword, name) in NAMES.items():
         rows += [(keyword, label, tier, sure, f" {around.format(name=name)}(?= |$)") for tier, sure, around in MENTIONS]
+    rows += [(keyword, label, tier, sure, f" {wording}(?= |$)") for label, keyword, tier, sure, wording in SIGNATURES]
     names = ("keyword", "label", "tier", "sure", "pattern")
     return F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in rows])
 
@@ -101,7 +111,7 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str], id_column: str
     words = F.concat(F.lit(" "), F.trim(F.lower(F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), _NOT_WORD, " "))))
     texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), words.alias("words"))
     gate = F.lit(False)
-    for keyword in (*KEYWORDS, *(f" {phrase}" for phrase in phrases)):
+    for keyword in (*KEYWORDS, *sorted({f" {s[1]}" for s in SIGNATURES}), *(f" {phrase}" for phrase in phrases)):
         gate = gate | F.contains("words", F.lit(keyword))
     tried = texts.select(
         "row",

@@ -87,6 +87,18 @@ def test_license_places_and_suppression(spark):
     assert rows[len(ODD) + 1].labels == "gpl-3" and rows[len(ODD) + 1].score == 1.0
 
 
+def _labels(spark, texts):
+    """The labels and the score of each text."""
+    found = {r.id: (r.labels, r.score) for r in scan_licenses(_texts(spark, texts), {}).collect()}
+    return [found[n] for n in range(len(texts))]
+
+
+def test_bare_notices_are_license_mentions(spark):
+    # Notices made up for the test.
+    texts = ["(c) 2020 Acme. All rights reserved.", "Released into the public domain.", "A public domain work", "It is not in the public domain."]
+    assert _labels(spark, texts) == [("proprietary", 0.5), ("public-domain", 0.9), ("public-domain", 0.5), ("", 0.0)]
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.standard_normal((600, 16))
