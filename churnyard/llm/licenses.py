@@ -1,7 +1,9 @@
 """License mentions in texts: ordered signature rules, all within Spark's own functions.
 
 A text is reduced to its words, each with one space before it, so a rule is a regular expression
-over words and places are counted in words. Rules are tried only on texts that hold their keyword.
+over words and places are counted in words. Most rules put a license's name into the words by which
+texts refer to it; others are titles, notices and telling sentences of the licenses' own texts, so a
+whole license text can give its family ("bsd") besides its exact label ("bsd-3"). Rules are tried only on texts that hold their keyword.
 Each rule has a tier. A detection that lies within one of a better tier, or within a longer one of
 its own tier, is suppressed: "gpl version 3" within "licensed under the gpl version 3" says nothing
 new. Fixed phrases that a caller asks for are searched by the same rules and never suppressed.
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnyard.llm.license_signatures import SIGNATURES, TITLES
+
 # License label: (a keyword that every mention holds, how the license is named, in words).
 NAMES = {
     "mit": ("mit", "(?:mit|expat)"),
@@ -29,7 +33,10 @@ NAMES = {
     "gpl-3": ("3", "(?:gnu )?(?:gpl|general public license)(?: version)? ?(?:v ?)?3(?: 0)?"),
     "lgpl-2.1": ("2", "(?:gnu )?(?:lgpl|lesser general public license)(?: version)? ?(?:v ?)?2(?: 1)?"),
     "lgpl-3": ("3", "(?:gnu )?(?:lgpl|lesser general public license)(?: version)? ?(?:v ?)?3(?: 0)?"),
-    "agpl-3": ("3", "(?:gnu )?(?:agpl|affero general public license)(?: version)? ?(?:v ?)?3(?: 0)?"),
+    "agpl-3": ("3", "(?:gnu )?(?:agpl|affero gpl|affero general public license)(?: version)? ?(?:v ?)?3(?: 0)?"),
+    "gpl": ("gpl", "(?:gnu )?gpl"),
+    "lgpl": ("lgpl", "(?:gnu )?lgpl"),
+    "agpl": ("gpl", "(?:gnu )?(?:agpl|affero gpl)"),
     "mpl-1.1": ("1", "(?:mpl|mozilla public license)(?: version)? 1 1"),
     "mpl-2": ("2", "(?:mpl|mozilla public license)(?: version)? 2(?: 0)?"),
     "epl-1": ("1", "(?:epl|eclipse public license)(?: version)? (?:v ?)?1(?: 0)?"),
@@ -38,7 +45,7 @@ NAMES = {
     "eupl": ("european", "european union public(?: licen[cs]e)?(?: version)?(?: 1 [0-2])?"),
     "artistic-2": ("artistic", "artistic(?: license)?(?: version)? 2(?: 0)?"),
     "boost-1": ("boost", "boost software(?: license)?(?: version)?(?: 1(?: 0)?)?"),
-    "unlicense": ("unlicense", "unlicense"),
+    "unlicense": ("unlicen", "unlicense"),
     "wtfpl": ("wtfpl", "wtfpl"),
     "python-2": ("python", "python software foundation(?: license)?(?: version)?(?: 2)?"),
     "php-3": ("php", "php(?: license)?(?: version)? 3(?: 01?)?"),
@@ -48,6 +55,7 @@ NAMES = {
     "odbl": ("database", "open (?:data commons open )?database(?: license)?"),
     "gfdl": ("documentation", "(?:gnu )?free documentation(?: license)?(?: version)?(?: 1 [1-3])?"),
     "cc0": ("cc0", "(?:creative commons )?cc0(?: 1 0)?"),
+    "cc": ("creative commons", "creative commons"),
     "cc-by": ("by", "(?:cc|creative commons) by(?: [1-4] [05])?"),
     "cc-by-sa": ("by sa", "(?:cc|creative commons) by sa(?: [1-4] [05])?"),
     "cc-by-nd": ("by nd", "(?:cc|creative commons) by nd(?: [1-4] [05])?"),
@@ -60,37 +68,41 @@ NAMES = {
 
 # How texts refer to a license: tier (1 is the best), confidence, and the words around its name.
 MENTIONS = (
-    (1, 1.0, "(?:licensed|released|distributed|available|published|provided|redistributed) under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?"),
+    (1, 1.0, "(?:licensed|released|distributed|available|published|provided|redistributed) under (?:the |an? )?(?:terms of (?:the |an? )?)?{name}(?: licen[cs]e)?"),
     (1, 1.0, "spdx license identifier {name}"),
-    (1, 0.9, "(?:subject to|governed by|covered by) (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?"),
-    (2, 0.8, "under (?:the )?{name}(?: licen[cs]e)?"),
-    (2, 0.7, "{name} licen[cs]ed?"),
+    (1, 0.9, "(?:subject to|governed by|covered by) (?:the |an? )?(?:terms of (?:the |an? )?)?{name}(?: licen[cs]e)?"),
+    (2, 0.8, "under (?:the |an? )?{name}(?: licen[cs]e)?"),
+    (2, 0.7, "{name} licen[cs]e[ds]?"),
     (3, 0.5, "licen[cs]e {name}"),
 )
 
-# Wordings that tell by themselves, without any of the words above around them: license label,
-# a keyword that the wording always holds, tier, confidence, and the wording.
-SIGNATURES = (
-    ("public-domain", "public domain", 1, 0.9, "(?:released|placed|put|dedicated|donated|committed) (?:in|into|to) the public domain"),
-    ("public-domain", "public domain", 3, 0.5, "(?<! not )(?<! not in )(?<! not in the )public domain"),
-    ("proprietary", "all rights reserved", 3, 0.5, "all rights reserved"),
+# A text without any of these has no detection; spaces mark where a word starts.
+KEYWORDS = (
+    " licen", " spdx", " under ", " subject to", " governed by", " covered by", " creative", " public domain", " all rights reserved",
+    " software", " permi", " redistribut", " prohibited", " reproduced", " proprietary and", " font name", " by contrast the gnu",
+    " the mpl ", " you just do ", " this stuff ", " neighboring rights", " gnu org ",
 )
 
-# A text without any of these, and without a signature's keyword, has no detection; spaces mark
-# where a word starts.
-KEYWORDS = (" licen", " spdx", " under ", " subject to", " governed by", " covered by")
-
 _NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
+def license_rules() -> list[tuple[str, str, int, float, str]]:
+    """Every rule: keyword, label, tier, confidence, and the wording as a regular expression."""
+    rules = [(keyword, label, tier, sure, wording) for label, keyword, tier, sure, wording in SIGNATURES]
+    for label, keyword, title in TITLES:
+        rules.append((keyword, label, 3, 0.5, title))
+    for label, keyword, name in (*((label, *name) for label, name in NAMES.items()), *TITLES):
+        rules += [(keyword, label, tier, sure, around.format(name=name)) for tier, sure, around in MENTIONS]
+    return [(*rule[:4], rule[4].replace("license", "licen[cs]e")) for rule in rules]
+
+
 def _rules(phrases: dict[str, str]) -> Column:
-    """All rules as one constant array: base phrases in tier 0, every name in every mention, signatures."""
-    rows = [(phrase, label, 0, 1.0, f" {phrase}(?= |$)") for phrase, label in phrases.items()]
-    for label, (keyword, name) in NAMES.items():
-        rows += [(keyword, label, tier, sure, f" {around.format(name=name)}(?= |$)") for tier, sure, around in MENTIONS]
-    rows += [(keyword, label, tier, sure, f" {wording}(?= |$)") for label, keyword, tier, sure, wording in SIGNATURES]
-    names = ("keyword", "label", "tier", "sure", "pattern")
-    return F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in rows])
+    """All rules as one constant array, grouped by keyword; base phrases are in tier 0."""
+    groups: dict[str, list[Column]] = {}
+    for keyword, label, tier, sure, wording in (*((phrase, label, 0, 1.0, phrase) for phrase, label in phrases.items()), *license_rules()):
+        values = {"label": label, "tier": tier, "sure": sure, "pattern": f" {wording}(?= |$)"}
+        groups.setdefault(keyword, []).append(F.struct(*[F.lit(v).alias(n) for n, v in values.items()]))
+    return F.array(*[F.struct(F.lit(keyword).alias("keyword"), F.array(*rules).alias("rules")) for keyword, rules in groups.items()])
 
 
 def _count_words(text: Column) -> Column:
@@ -110,16 +122,18 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str], id_column: str
     """
     words = F.concat(F.lit(" "), F.trim(F.lower(F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), _NOT_WORD, " "))))
     texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), words.alias("words"))
-    gate = F.lit(False)
-    for keyword in (*KEYWORDS, *sorted({f" {s[1]}" for s in SIGNATURES}), *(f" {phrase}" for phrase in phrases)):
-        gate = gate | F.contains("words", F.lit(keyword))
+    # A loop over an array keeps the compiled code small however many keywords there are.
+    keywords = F.array(*[F.lit(keyword) for keyword in (*KEYWORDS, *(f" {phrase}" for phrase in phrases))])
+    gate = F.exists(keywords, lambda keyword: F.contains("words", keyword))
     tried = texts.select(
         "row",
         "id",
         F.when(F.col("words") == " ", 0).otherwise(_count_words(F.col("words"))).cast("long").alias("n_words"),
         F.when(gate, F.col("words")).alias("words"),
-        F.when(gate, F.filter(_rules(phrases), lambda r: F.contains("words", r["keyword"]))).alias("rules"),
-    ).select("row", "id", "n_words", "words", F.explode_outer("rules").alias("rule"))
+    )
+    held = F.filter(_rules(phrases), lambda group: F.contains("words", group["keyword"]))
+    tried = tried.withColumn("rules", F.when(F.col("words").isNotNull(), F.flatten(held["rules"])))
+    tried = tried.select("row", "id", "n_words", "words", F.explode_outer("rules").alias("rule"))
     # What stands before each match, and the match itself, give its place in words.
     found = tried.select(
         "row", "id", "n_words", F.col("rule.label").alias("label"), F.col("rule.tier").alias("tier"),

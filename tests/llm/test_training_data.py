@@ -99,6 +99,30 @@ def test_bare_notices_are_license_mentions(spark):
     assert _labels(spark, texts) == [("proprietary", 0.5), ("public-domain", 0.9), ("public-domain", 0.5), ("", 0.0)]
 
 
+def test_licenses_are_found_without_versions_spelled_out_and_by_their_own_text(spark):
+    # Texts around the license wordings are made up for the test.
+    expected = {
+        "Licensed under the GNU GPL.": "gpl",
+        "licensed under the LGPL": "lgpl",
+        "Distributed under the BSD license": "bsd",
+        "Licensed under the 3-clause BSD license": "bsd-3",
+        "under the Apache Licence": "apache",
+        "Licensed under the Apache License, Version 2.0": "apache-2",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.0": "cc-by-nc-sa",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999": "lgpl-2.1",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Permission is hereby granted, free of charge": "mit",
+        "redistribute it and/or modify it under the terms of the GNU General Public License as published by"
+        " the Free Software Foundation; either version 3 of the License": "gpl-3",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Redistribution and use in source and binary forms, with or without\n * modification, are permitted": "bsd",
+        "The software runs under Linux and needs no permission.": "",
+    }
+    assert dict(zip(expected, [labels for labels, _ in _labels(spark, list(expected))])) == expected
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.standard_normal((600, 16))
