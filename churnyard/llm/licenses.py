@@ -16,55 +16,56 @@ from pyspark.sql import functions as F
 
 from churnyard.llm.license_signatures import SIGNATURES, TITLES
 
-# License label: (a keyword that every mention holds, how the license is named, in words).
-NAMES = {
-    "mit": ("mit", "(?:mit|expat)"),
-    "mit-0": ("mit", "mit (?:0|no attribution)"),
-    "x11": ("x11", "x11"),
-    "isc": ("isc", "isc"),
-    "zlib": ("zlib", "zlib(?: libpng)?"),
-    "apache-1.1": ("apache", "apache(?: software)?(?: license)?(?: version)? 1 1"),
-    "apache-2": ("apache", "apache(?: software)?(?: license)?(?: version)? (?:v ?)?2(?: 0)?"),
-    "bsd-2": ("bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
-    "bsd-3": ("bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
-    "bsd-4": ("bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)"),
-    "bsd-0": ("0bsd", "0bsd"),
-    "gpl-2": ("2", "(?:gnu )?(?:gpl|general public license)(?: version)? ?(?:v ?)?2(?: 0)?"),
-    "gpl-3": ("3", "(?:gnu )?(?:gpl|general public license)(?: version)? ?(?:v ?)?3(?: 0)?"),
-    "lgpl-2.1": ("2", "(?:gnu )?(?:lgpl|lesser general public license)(?: version)? ?(?:v ?)?2(?: 1)?"),
-    "lgpl-3": ("3", "(?:gnu )?(?:lgpl|lesser general public license)(?: version)? ?(?:v ?)?3(?: 0)?"),
-    "agpl-3": ("3", "(?:gnu )?(?:agpl|affero gpl|affero general public license)(?: version)? ?(?:v ?)?3(?: 0)?"),
-    "gpl": ("gpl", "(?:gnu )?gpl"),
-    "lgpl": ("lgpl", "(?:gnu )?lgpl"),
-    "agpl": ("gpl", "(?:gnu )?(?:agpl|affero gpl)"),
-    "mpl-1.1": ("1", "(?:mpl|mozilla public license)(?: version)? 1 1"),
-    "mpl-2": ("2", "(?:mpl|mozilla public license)(?: version)? 2(?: 0)?"),
-    "epl-1": ("1", "(?:epl|eclipse public license)(?: version)? (?:v ?)?1(?: 0)?"),
-    "epl-2": ("2", "(?:epl|eclipse public license)(?: version)? (?:v ?)?2(?: 0)?"),
-    "cddl-1": ("distribution", "common development and distribution(?: license)?(?: version)?(?: 1 [01])?"),
-    "eupl": ("european", "european union public(?: licen[cs]e)?(?: version)?(?: 1 [0-2])?"),
-    "artistic-2": ("artistic", "artistic(?: license)?(?: version)? 2(?: 0)?"),
-    "boost-1": ("boost", "boost software(?: license)?(?: version)?(?: 1(?: 0)?)?"),
-    "unlicense": ("unlicen", "unlicense"),
-    "wtfpl": ("wtfpl", "wtfpl"),
-    "python-2": ("python", "python software foundation(?: license)?(?: version)?(?: 2)?"),
-    "php-3": ("php", "php(?: license)?(?: version)? 3(?: 01?)?"),
-    "openssl": ("openssl", "openssl"),
-    "postgresql": ("postgresql", "postgresql"),
-    "ofl-1.1": ("open font", "(?:sil )?open font(?: license)?(?: version)?(?: 1 1)?"),
-    "odbl": ("database", "open (?:data commons open )?database(?: license)?"),
-    "gfdl": ("documentation", "(?:gnu )?free documentation(?: license)?(?: version)?(?: 1 [1-3])?"),
-    "cc0": ("cc0", "(?:creative commons )?cc0(?: 1 0)?"),
-    "cc": ("creative commons", "creative commons"),
-    "cc-by": ("by", "(?:cc|creative commons) by(?: [1-4] [05])?"),
-    "cc-by-sa": ("by sa", "(?:cc|creative commons) by sa(?: [1-4] [05])?"),
-    "cc-by-nd": ("by nd", "(?:cc|creative commons) by nd(?: [1-4] [05])?"),
-    "cc-by-nc": ("by nc", "(?:cc|creative commons) by nc(?: [1-4] [05])?"),
-    "cc-by-nc-sa": ("by nc sa", "(?:cc|creative commons) by nc sa(?: [1-4] [05])?"),
-    "cc-by-nc-nd": ("by nc nd", "(?:cc|creative commons) by nc nd(?: [1-4] [05])?"),
-    "public-domain": ("public domain", "public domain"),
-    "proprietary": ("reserved", "all rights reserved"),
-}
+# License label, a keyword that every mention holds, and how the license is named, in words.
+NAMES = (
+    ("mit", "mit", "mit"),
+    ("mit", "expat", "expat"),
+    ("mit-0", "mit", "mit (?:0|no attribution)"),
+    ("x11", "x11", "x11"),
+    ("isc", "isc", "isc"),
+    ("zlib", "zlib", "zlib(?: libpng)?"),
+    ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1"),
+    ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version)? (?:v ?)?2(?: 0)?"),
+    ("bsd-2", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
+    ("bsd-3", "bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
+    ("bsd-4", "bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)"),
+    ("bsd-0", "0bsd", "0bsd"),
+    ("gpl-2", "2", "(?:gnu )?(?:gpl|general public license)(?: version)? ?(?:v ?)?2(?: 0)?"),
+    ("gpl-3", "3", "(?:gnu )?(?:gpl|general public license)(?: version)? ?(?:v ?)?3(?: 0)?"),
+    ("lgpl-2.1", "2", "(?:gnu )?(?:lgpl|lesser general public license)(?: version)? ?(?:v ?)?2(?: 1)?"),
+    ("lgpl-3", "3", "(?:gnu )?(?:lgpl|lesser general public license)(?: version)? ?(?:v ?)?3(?: 0)?"),
+    ("agpl-3", "3", "(?:gnu )?(?:agpl|affero gpl|affero general public license)(?: version)? ?(?:v ?)?3(?: 0)?"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("agpl", "gpl", "(?:gnu )?(?:agpl|affero gpl)"),
+    ("mpl-1.1", "1", "(?:mpl|mozilla public license)(?: version)? 1 1"),
+    ("mpl-2", "2", "(?:mpl|mozilla public license)(?: version)? 2(?: 0)?"),
+    ("epl-1", "1", "(?:epl|eclipse public license)(?: version)? (?:v ?)?1(?: 0)?"),
+    ("epl-2", "2", "(?:epl|eclipse public license)(?: version)? (?:v ?)?2(?: 0)?"),
+    ("cddl-1", "distribution", "common development and distribution(?: license)?(?: version)?(?: 1 [01])?"),
+    ("eupl", "european", "european union public(?: licen[cs]e)?(?: version)?(?: 1 [0-2])?"),
+    ("artistic-2", "artistic", "artistic(?: license)?(?: version)? 2(?: 0)?"),
+    ("boost-1", "boost", "boost software(?: license)?(?: version)?(?: 1(?: 0)?)?"),
+    ("unlicense", "unlicen", "unlicense"),
+    ("wtfpl", "wtfpl", "wtfpl"),
+    ("python-2", "python", "python software foundation(?: license)?(?: version)?(?: 2)?"),
+    ("php-3", "php", "php(?: license)?(?: version)? 3(?: 01?)?"),
+    ("openssl", "openssl", "openssl"),
+    ("postgresql", "postgresql", "postgresql"),
+    ("ofl-1.1", "open font", "(?:sil )?open font(?: license)?(?: version)?(?: 1 1)?"),
+    ("odbl", "database", "open (?:data commons open )?database(?: license)?"),
+    ("gfdl", "documentation", "(?:gnu )?free documentation(?: license)?(?: version)?(?: 1 [1-3])?"),
+    ("cc0", "cc0", "(?:creative commons )?cc0(?: 1 0)?"),
+    ("cc", "creative commons", "creative commons"),
+    ("cc-by", "by", "(?:cc|creative commons) by(?: [1-4] [05])?"),
+    ("cc-by-sa", "by sa", "(?:cc|creative commons) by sa(?: [1-4] [05])?"),
+    ("cc-by-nd", "by nd", "(?:cc|creative commons) by nd(?: [1-4] [05])?"),
+    ("cc-by-nc", "by nc", "(?:cc|creative commons) by nc(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "by nc sa", "(?:cc|creative commons) by nc sa(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "by nc nd", "(?:cc|creative commons) by nc nd(?: [1-4] [05])?"),
+    ("public-domain", "public domain", "public domain"),
+    ("proprietary", "reserved", "all rights reserved"),
+)
 
 # How texts refer to a license: tier (1 is the best), confidence, and the words around its name.
 MENTIONS = (
@@ -91,7 +92,7 @@ def license_rules() -> list[tuple[str, str, int, float, str]]:
     rules = [(keyword, label, tier, sure, wording) for label, keyword, tier, sure, wording in SIGNATURES]
     for label, keyword, title in TITLES:
         rules.append((keyword, label, 3, 0.5, title))
-    for label, keyword, name in (*((label, *name) for label, name in NAMES.items()), *TITLES):
+    for label, keyword, name in (*NAMES, *TITLES):
         rules += [(keyword, label, tier, sure, around.format(name=name)) for tier, sure, around in MENTIONS]
     return [(*rule[:4], rule[4].replace("license", "licen[cs]e")) for rule in rules]
 

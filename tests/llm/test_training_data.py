@@ -6,15 +6,17 @@ import base64
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnyard.llm import perfect_hash
+from churnyard.llm import licenses, perfect_hash
 from churnyard.llm.bpe_tree import TreeCodec, decode_ids, encode_texts
 from churnyard.llm.embedding_dups import link_embeddings
 from churnyard.llm.jaccard_join import jaccard_components
+from churnyard.llm.license_signatures import SIGNATURES, TITLES
 from churnyard.llm.licenses import scan_licenses
 from churnyard.llm.packing import pack_documents
 from churnyard.llm.quality import score_quality
@@ -104,6 +106,7 @@ def test_licenses_are_found_without_versions_spelled_out_and_by_their_own_text(s
     expected = {
         "Licensed under the GNU GPL.": "gpl",
         "licensed under the LGPL": "lgpl",
+        "Licensed under the Expat license": "mit",
         "Distributed under the BSD license": "bsd",
         "Licensed under the 3-clause BSD license": "bsd-3",
         "under the Apache Licence": "apache",
@@ -123,6 +126,26 @@ def test_licenses_are_found_without_versions_spelled_out_and_by_their_own_text(s
     assert dict(zip(expected, [labels for labels, _ in _labels(spark, list(expected))])) == expected
 
 
+def _spellings(wording):
+    """Every text that a rule's wording matches, with one character for each character class."""
+    wording = re.sub(r"\(\?<!.*?\)", "", wording)
+    part = re.search(r"(?:\(\?:([^()]*)\)|(\[[^\]]*\]|[^()?]))(\?)|\(\?:([^()]*)\)", wording)
+    if part is None:
+        return {re.sub(r"\[(.)[^\]]*\]", r"\1", wording)} | {re.sub(r"\[[^\]]*(.)\]", r"\1", wording)}
+    inner = part[1] if part[1] is not None else part[2] if part[2] is not None else part[4]
+    options = [*inner.split("|"), *([""] if part[3] else [])]
+    return set().union(*(_spellings(wording[: part.start()] + option + wording[part.end() :]) for option in options))
+
+
+def test_license_keywords_occur_in_all_that_their_rules_match():
+    rules = [name[1:] for name in (*licenses.NAMES, *TITLES)] + [(s[1], s[4]) for s in SIGNATURES]
+    lost = [(k, text) for k, wording in rules for text in _spellings(wording.replace("license", "licen[cs]e")) if k not in text]
+    assert lost == []
+    alone = [title for _, _, title in TITLES] + [s[4] for s in SIGNATURES] + [m[2].replace("{name}", "x") for m in licenses.MENTIONS]
+    texts = [f" {text} " for wording in alone for text in _spellings(wording.replace("license", "licen[cs]e"))]
+    assert [text for text in texts if not any(k in text for k in licenses.KEYWORDS)] == []
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.standard_normal((600, 16))
