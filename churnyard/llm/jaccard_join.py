@@ -265,3 +265,42 @@ def jaccard_components(
     stands = described.where("size > 0").groupBy(*key).agg(F.min("id").alias("id"))
     groups = stands.join(parts, "id", "left").select(*key, F.coalesce("component", "id").alias("component"))
     return described.join(groups, key, "left").select("id", "size", F.coalesce("component", "id").alias("component"))
+
+
+def jaccard_links(
+    documents: DataFrame,
+    folder: RunFolder,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    words: int = 5,
+    percent: int = 80,
+) -> tuple[DataFrame, DataFrame]:
+    """All pairs of documents that reach the threshold of ``jaccard_components``, in two tables.
+
+    Members (id, representative): the smallest id with an equal shingle set, for each distinct id
+    with shingles. Links (a, b), a < b: every pair of representatives that reaches the threshold.
+    Two documents are linked if their representatives are equal or linked, so copies do not multiply
+    the links. Near copies do: a group of n different sets can have n * (n - 1) / 2 links.
+    """
+    source = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    described = folder.keep(
+        source.mapInArrow(
+            _describe(words, percent / 100),
+            "id long, size long, key_a long, key_b long, bits_a long, bits_b long, signatures array<long>",
+        ).where("size > 0").dropDuplicates(["id"])
+    )
+    key = ["size", "key_a", "key_b"]
+    first = described.groupBy(*key).agg(F.min("id").alias("representative"))
+    members = folder.keep(described.join(first, key).select("id", "representative"))
+    sets = described.join(members.where("id = representative").select("id"), "id", "left_semi")
+    signed = folder.keep(sets.select("id", "size", "bits_a", "bits_b", F.explode("signatures").alias("signature")))
+    meets = F.expr(
+        f"x.signature = y.signature and x.id < y.id and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
+        f" and bit_count(x.bits_a ^ y.bits_a) + bit_count(x.bits_b ^ y.bits_b) <= {128 - AGREE}"
+    )
+    pairs = signed.alias("x").join(signed.alias("y"), meets).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    texts = source.dropDuplicates(["id"])
+    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+    rows = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
+    return members, folder.keep(rows.mapInArrow(_compare(words, percent), "a long, b long"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnyard.llm import licenses, perfect_hash
 from churnyard.llm.bpe_tree import TreeCodec, decode_ids, encode_texts
 from churnyard.llm.embedding_dups import link_embeddings
-from churnyard.llm.jaccard_join import jaccard_components
+from churnyard.llm.jaccard_join import jaccard_components, jaccard_links
 from churnyard.llm.license_signatures import SIGNATURES, TITLES
 from churnyard.llm.licenses import scan_licenses
 from churnyard.llm.packing import pack_documents
@@ -89,6 +89,28 @@ def test_license_places_and_suppression(spark):
     assert rows[len(ODD) + 1].labels == "gpl-3" and rows[len(ODD) + 1].score == 1.0
 
 
+def test_jaccard_links_match_brute_force(spark):
+    rng = random.Random(4)
+    base = [[f"w{rng.randrange(300)}" for _ in range(length)] for length in (6, 30, 60, 200) * 3]
+    texts = list(ODD)
+    for text in base * 5:
+        text = list(text)
+        for _ in range(rng.randint(0, 2)):
+            text[rng.randrange(len(text))] = "other"
+        texts.append(" ".join(text))
+    sets = {}
+    for n, text in enumerate(texts):
+        w = (text or "").encode().lower().split()
+        if w:
+            sets[n] = {tuple(w[i : i + 5]) for i in range(len(w) - 4)} or {tuple(w)}
+    members, links = jaccard_links(_texts(spark, texts), RunFolder(spark, "t"))
+    first = {a: min(b for b in sets if sets[b] == sets[a]) for a in sets}
+    assert {r.id: r.representative for r in members.collect()} == first
+    heads = sorted(set(first.values()))
+    true = [(a, b) for a in heads for b in heads if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert sorted(map(tuple, links.collect())) == true and len(true) > 20
+
+
 def _labels(spark, texts):
     """The labels and the score of each text."""
     found = {r.id: (r.labels, r.score) for r in scan_licenses(_texts(spark, texts), {}).collect()}
