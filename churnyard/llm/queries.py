@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from churnyard.llm.bpe_tree import decode_ids, encode_texts
 from churnyard.llm.embedding_dups import link_embeddings
 from churnyard.llm.jaccard_join import jaccard_components
+from churnyard.llm.lexical_search import best_documents
 from churnyard.llm.licenses import scan_licenses
 from churnyard.llm.packing import pack_documents
 from churnyard.llm.quality import score_quality
+from churnyard.llm.rule_forest import COUNTS, apply_quality_rules
 from churnyard.llm.storage import RunFolder
 from churnyard.llm.token_store import read_token_store, write_token_store
 from churnyard.llm.toxicity import score_toxicity
 from churnyard.llm.vector_search import top_k
 from churnyard.llm.warc import read_warc, write_warc
+from churnyard.llm.whitening import whiten
 
 LICENSE_PHRASES = {
     "under the mit license": "mit",
@@ -129,3 +132,21 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest neighbours, by inner product, of every vector whose id is divisible by 20."""
     vectors = _table(spark, data_dir, "embeddings")
     return top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20).withColumnRenamed("id", "vec_id")
+
+
+def ranked_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 best documents for each benchmark item, ranked by the terms they share."""
+    found = best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), RunFolder(spark, "search"), k=10)
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings projected on the 8 main components of their covariance, each to variance 1."""
+    return whiten(_table(spark, data_dir, "embeddings"), RunFolder(spark, "whitening"), components=8).withColumnRenamed("id", "vec_id")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what quality rules test in all documents, and say which to keep."""
+    labels = _table(spark, data_dir, "labels").select("doc_id", "quality")
+    judged = apply_quality_rules(_table(spark, data_dir, "documents"), labels, RunFolder(spark, "rules"))
+    return judged.select(F.col("id").alias("doc_id"), *COUNTS, "base_failed", "kept")
