@@ -23,6 +23,11 @@ from churnyard.llm.vectors import matrix, usable
 _LARGEST = 1 << 52
 
 
+def _orthogonal(x: np.ndarray) -> np.ndarray:
+    """Columns that are nearly orthogonal unit vectors, made so to full precision."""
+    return x + x @ (np.eye(x.shape[1]) - x.T @ x) / 2
+
+
 def refined_eigenvectors(a: np.ndarray, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues, falling, and unit eigenvectors of a symmetric matrix, right to double precision."""
     scale = np.abs(a).max(initial=0.0) or 1.0
@@ -35,8 +40,8 @@ def refined_eigenvectors(a: np.ndarray, rounds: int = 12) -> tuple[np.ndarray, n
         values = np.diag(s) / (1 - np.diag(r))
         order = np.argsort(-values)
         x, values, r, s = x[:, order], values[order], r[np.ix_(order, order)], s[np.ix_(order, order)]
-        # Eigenvalues nearer to each other than this can't be told apart yet.
-        near = 2 * (np.linalg.norm((s - np.diag(values)).astype(float)) + np.linalg.norm(r.astype(float)))
+        # Eigenvalues nearer to each other than this can't be told apart safely yet.
+        near = 100 * (np.linalg.norm((s - np.diag(values)).astype(float)) + np.linalg.norm(r.astype(float)))
         cluster = np.cumsum(np.append(False, values[:-1] - values[1:] > near))
         apart = cluster[:, None] != cluster[None, :]
         gaps = np.where(apart, values[None, :] - values[:, None], 1)
@@ -48,10 +53,11 @@ def refined_eigenvectors(a: np.ndarray, rounds: int = 12) -> tuple[np.ndarray, n
             small = small - np.trace(small) / len(small) * np.eye(len(small))
             size = np.abs(small).max()
             if size:
-                x[:, cluster == number] = own @ np.linalg.eigh((small / size).astype(float))[1][:, ::-1].astype(np.longdouble)
+                turn = np.linalg.eigh((small / size).astype(float))[1][:, ::-1]
+                x[:, cluster == number] = own @ _orthogonal(turn.astype(np.longdouble))
         if np.abs(step).max(initial=0) < 1e-17:
             break
-    x = x / np.sqrt((x * x).sum(axis=0))
+    x = _orthogonal(x)
     values = (x * (a @ x)).sum(axis=0)
     order = np.argsort(-values)
     x = x[:, order] * np.where(x[np.abs(x[:, order]).argmax(axis=0), order] < 0, -1, 1)
