@@ -120,13 +120,20 @@ def scan_landing_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("user_id", "event_id", *PARTITION_COLUMNS)
 
 
+def in_feed_order(bronze: DataFrame, source: DataFrame) -> DataFrame:
+    """The bronze columns by name, in the order of the feed; a column that never had a value is NULL."""
+    return bronze.select(*[
+        F.col(f.name) if f.name in bronze.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in source.schema.fields
+    ])
+
+
 def _stepwise_ingest(spark: SparkSession, data_dir: str, feed: str, cuts: list[dt.datetime]) -> DataFrame:
     warehouse = Warehouse.fresh(spark, f"ingest-{feed}")
     bounds = [None, *cuts, None]
     for start, end in zip(bounds, bounds[1:]):
         land_step(spark, data_dir, warehouse, feed, start, end)
         ingest_feeds_into(spark, warehouse, [feed])
-    return bronze_table(spark, bronze_target(warehouse, feed))
+    return in_feed_order(bronze_table(spark, bronze_target(warehouse, feed)), feeds.feed(spark, data_dir, feed))
 
 
 def ingest_users_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +198,7 @@ def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for feed in FEED_NAMES:
         land_step(spark, data_dir, warehouse, feed)
-        schema = resolve_schema(spark, warehouse.landing(feed), landing.FORMAT_OF_FEED[feed], warehouse.schema_dir(feed))
+        _, schema = resolve_schema(spark, warehouse.landing(feed), landing.FORMAT_OF_FEED[feed], warehouse.schema_dir(feed))
         rows.extend((feed, f.name, f.dataType.simpleString()) for f in schema.fields)
     out = T.StructType([
         T.StructField("feed", T.StringType()), T.StructField("column_name", T.StringType()),

@@ -17,7 +17,8 @@ from churnyard.session import use_utc
 FEEDS = {"users": "feed_users", "orders": "feed_orders", "events": "feed_events"}
 
 # The write-time columns every feed carries: the batch write time and its landing partitions.
-WRITE_TIME_COLUMNS = ["insert_timestamp", "year", "month", "day", "hour", "minute"]
+WRITE_TIME = "insert_timestamp"
+WRITE_TIME_COLUMNS = [WRITE_TIME, "year", "month", "day", "hour", "minute"]
 PARTITION_COLUMNS = ["year", "month", "day", "hour", "minute"]
 
 

@@ -76,15 +76,15 @@ def land_feed(df: DataFrame, path: str, feed: str, mode: str = "append", partiti
 
 
 def scan_partitioned(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a landing folder from its root; partition values come from folder names as ints."""
+    """Read a landing folder from its root; partition values come from folder names as ints.
+
+    Without a schema, JSON types are inferred and CSV columns are text, named by the first file's header.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "json":
         return reader.options(**JSON_OPTIONS).json(path)
     if fmt == "csv":
-        options = dict(CSV_READ_OPTIONS)
-        if schema is None:
-            options["inferSchema"] = "true"
-        return reader.options(**options).csv(path)
+        return reader.options(**CSV_READ_OPTIONS).csv(path)
     return reader.format(fmt).load(path)

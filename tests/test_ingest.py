@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from churnyard.plans.ingest_jobs import bronze_target, ingest_feeds_into, written_between
 from churnyard.plans.warehouse import Warehouse
 from churnyard.sources import feeds, landing
-from churnyard.streaming.ingest import CheckpointMismatch, SchemaConflict, bronze_table, widen
+from churnyard.streaming import ingest as ingestion
+from churnyard.streaming.ingest import CheckpointMismatch, SchemaConflict, bronze_table, ingest_feed, widen
 from pyspark.sql import types as T
 
 T0 = dt.datetime(2026, 1, 5)
@@ -89,9 +90,9 @@ def test_reordered_csv_header_fails(spark, odd_dir):
     with open(f"{folder}/part-reordered.csv", "w") as f:
         f.write("event_id,user_id,platform,date,action,session_id,url,insert_timestamp\n")
         f.write("e-x,u-x,ios,01-01-2026 00:00:00,view,s-x,https://a/b,2026-01-01T00:00:00.000000Z\n")
-    # Either the stored-schema check or the reader's header check stops the run.
-    with pytest.raises(Exception, match="(?s)header|CSV|stored as"):
+    with pytest.raises(Exception, match="does not list its columns in the stored order"):
         ingest_feeds_into(spark, wh, ["events"])
+    assert bronze_table(spark, bronze_target(wh, "events")).count() == rows.count()
 
 
 def test_new_checkpoint_against_existing_table_fails(spark, odd_dir):
@@ -128,7 +129,6 @@ def test_widen_refuses_type_change():
     assert grown.fieldNames() == ["amount", "id", "coupon_code"]
     with pytest.raises(SchemaConflict):
         widen(stored, T.StructType([T.StructField("id", T.LongType())]))
-    assert widen(stored, T.StructType([T.StructField("id", T.LongType())]), text_reads_all=True) == stored
 
 
 def test_csv_landing_keeps_padded_and_multi_line_text(spark, tmp_path):
@@ -137,3 +137,64 @@ def test_csv_landing_keeps_padded_and_multi_line_text(spark, tmp_path):
     landing.land_csv(df, str(tmp_path / "csv"), partition_by=["part"])
     back = landing.scan_partitioned(spark, str(tmp_path / "csv"), "csv", df.schema)
     assert [r.t for r in back.orderBy("n").collect()] == texts
+
+
+def _write(folder, name, text):
+    """Put one made-up file into a landing partition."""
+    folder = folder.removeprefix("file:") + "/year=2026/month=1/day=1/hour=0/minute=0"
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w") as f:
+        f.write(text)
+
+
+def test_csv_digits_stay_text_and_files_bind_by_their_own_header(spark):
+    wh = Warehouse.fresh(spark, "t-csv")
+    target, folder = bronze_target(wh, "events"), wh.landing("events")
+    _write(folder, "a.csv", "user_id,event_id,url\n007,1,\n")
+    assert ingest_feed(spark, folder, target, "csv") == 1
+    # A new column in the middle, a file without it, quoted text, and a file that is only a header.
+    _write(folder, "b.csv", 'user_id,event_id,action,url\nu2,2,click,"two\nlines"\nu3,3,,""\n')
+    _write(folder, "c.csv", "user_id,event_id,url\nu4,4,x\n")
+    _write(folder, "d.csv", "user_id,event_id,url\n")
+    assert ingest_feed(spark, folder, target) == 3
+    table = bronze_table(spark, target)
+    assert table.columns[:3] == ["user_id", "event_id", "url"] and table.columns[-1] == "action"
+    assert _rows(table.select("user_id", "event_id", "url", "action", "year")) == Counter([
+        ("007", "1", None, None, 2026), ("u2", "2", "two\nlines", "click", 2026), ("u3", "3", "", None, 2026), ("u4", "4", "x", None, 2026),
+    ])
+    assert ingest_feed(spark, folder, target) == 0
+    _write(folder, "e.csv", "user_id,url\nu5,x,too many\n")
+    with pytest.raises(Exception, match="more cells than its header"):
+        ingest_feed(spark, folder, target)
+
+
+@pytest.mark.parametrize("fmt, old, new", [
+    ("json", '{"id": "o1"}\n', '{"id": "o2", "coupon_code": "TEN"}\n'),
+    ("csv", "id\no1\n", "id,coupon_code\no2,TEN\n"),
+])
+def test_a_file_that_lands_after_the_schema_was_read_keeps_its_new_column(spark, monkeypatch, fmt, old, new):
+    wh = Warehouse.fresh(spark, "t-late")
+    folder = wh.landing("orders")
+    _write(folder, f"a.{fmt}", old)
+    start = ingestion.start_ingest
+
+    def late(*args):
+        _write(folder, f"b.{fmt}", new)
+        return start(*args)
+
+    monkeypatch.setattr(ingestion, "start_ingest", late)
+    assert ingest_feed(spark, folder, bronze_target(wh, "orders"), fmt) == 2
+    assert _rows(bronze_table(spark, bronze_target(wh, "orders")).select("id", "coupon_code")) == Counter([("o1", None), ("o2", "TEN")])
+
+
+def test_json_values_of_another_type_fail(spark):
+    wh = Warehouse.fresh(spark, "t-type")
+    folder, target = wh.landing("orders"), bronze_target(wh, "orders")
+    _write(folder, "a.json", '{"id": "o1", "amount": 1.5}\n')
+    ingest_feed(spark, folder, target, "json")
+    _write(folder, "b.json", '{"id": "o2", "amount": 2}\n')
+    assert ingest_feed(spark, folder, target, "json") == 1
+    _write(folder, "c.json", '{"id": "o3", "amount": "much"}\n')
+    with pytest.raises(SchemaConflict):
+        ingest_feed(spark, folder, target, "json")
+    assert bronze_table(spark, target).count() == 2
