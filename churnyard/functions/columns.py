@@ -76,13 +76,13 @@ def flag_to_int(c: Column | str) -> Column:
     return _col(c).cast("int")
 
 
-def days_since(c: Column | str, as_of: dt.datetime | dt.date) -> Column:
+def days_since(c: Column | str, as_of: dt.datetime | dt.date | Column) -> Column:
     """Calendar days from the session-zone date of a timestamp to the date of ``as_of``.
 
     Any time on the day before ``as_of`` gives 1; a later date gives a negative number.
     """
     day = as_of.date() if isinstance(as_of, dt.datetime) else as_of
-    return F.datediff(F.lit(day), F.to_date(_col(c)))
+    return F.datediff(day if isinstance(day, Column) else F.lit(day), F.to_date(_col(c)))
 
 
 def calendar_parts(c: Column | str) -> dict[str, Column]:

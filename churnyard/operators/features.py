@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnyard.functions import days_since
@@ -43,7 +43,7 @@ def join_user_stats(silver_users: DataFrame, orders_by_user: DataFrame, events_b
     return joined.select(*JOINED_COLUMNS)
 
 
-def recency_features(joined: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def recency_features(joined: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF) -> DataFrame:
     """Adds calendar days from creation, last activity and last event to ``as_of``."""
     return joined.withColumns({
         "days_since_creation": days_since("creation_date", as_of),

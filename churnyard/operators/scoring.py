@@ -94,6 +94,17 @@ def load_registered_model(
     return LogisticChurnModel.from_rows(unique.items(), name, int(top["v"]))
 
 
+def load_all_versions(registry: DataFrame, name: str = "customer_churn") -> list[LogisticChurnModel]:
+    """Every registered version of a model, whatever its stage, in ascending order."""
+    rows = registry.where(F.col("model_name") == name).select("version", "feature", "weight").distinct().limit(MAX_MODEL_FEATURES + 1).collect()
+    if len(rows) > MAX_MODEL_FEATURES:
+        raise ValueError(f"the versions of model {name!r} have more than {MAX_MODEL_FEATURES} features together")
+    weights: dict[int, dict[str, float]] = {}
+    for row in rows:
+        weights.setdefault(row["version"], {})[row["feature"]] = row["weight"]
+    return [LogisticChurnModel.from_rows(weights[v].items(), name, v) for v in sorted(weights)]
+
+
 def model_udf(model: LogisticChurnModel):
     """A pandas UDF ``struct<model inputs> -> double`` applying ``model``.
 

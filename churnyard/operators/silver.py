@@ -21,10 +21,10 @@ SILVER_ORDERS_COLUMNS = ["amount", "order_id", "user_id", "item_count", "creatio
 SILVER_EVENTS_COLUMNS = ["user_id", "session_id", "event_id", "date", "platform", "action", "url"]
 
 
-def clean_users(bronze_users: DataFrame) -> DataFrame:
+def clean_users(bronze_users: DataFrame, *carried: str) -> DataFrame:
     """Silver users: ``id`` renamed to ``user_id``, email hashed (SHA-1 hex, not anonymisation:
     names and address stay readable), both dates parsed, names title-cased, numerics truncated
-    to int and the boolean churn label turned into 1/0."""
+    to int and the boolean churn label turned into 1/0. ``carried`` columns follow unchanged."""
     return bronze_users.select(
         F.col("id").alias("user_id"),
         hash_email("email").alias("email"),
@@ -38,10 +38,11 @@ def clean_users(bronze_users: DataFrame) -> DataFrame:
         to_int("gender").alias("gender"),
         to_int("age_group").alias("age_group"),
         flag_to_int("churn").alias("churn"),
+        *carried,
     )
 
 
-def clean_orders(bronze_orders: DataFrame) -> DataFrame:
+def clean_orders(bronze_orders: DataFrame, *carried: str) -> DataFrame:
     """Silver orders: amount and item count truncated to int (out of range gives NULL), ``id``
     renamed to ``order_id`` and ``transaction_date`` parsed into ``creation_date``."""
     return bronze_orders.select(
@@ -50,9 +51,10 @@ def clean_orders(bronze_orders: DataFrame) -> DataFrame:
         F.col("user_id"),
         to_int("item_count").alias("item_count"),
         parse_feed_timestamp("transaction_date").alias("creation_date"),
+        *carried,
     )
 
 
-def clean_events(bronze_events: DataFrame) -> DataFrame:
+def clean_events(bronze_events: DataFrame, *carried: str) -> DataFrame:
     """Silver events: a fixed seven-column projection; the event ``date`` stays text."""
-    return bronze_events.select(*[F.col(c).cast("string").alias(c) for c in SILVER_EVENTS_COLUMNS])
+    return bronze_events.select(*[F.col(c).cast("string").alias(c) for c in SILVER_EVENTS_COLUMNS], *carried)

@@ -320,3 +320,52 @@ SELECT CASE WHEN {_draw('g.user_id', 'baseline')} < 0.5 THEN 1.0 ELSE 0.0 END AS
 INGESTED_USERS_SQL = "SELECT * FROM feed_users"
 INGESTED_ORDERS_SQL = "SELECT * FROM feed_orders"
 INGESTED_EVENTS_SQL = "SELECT * FROM feed_events"
+
+CHURN_DASHBOARD_SQL = f"""
+WITH p AS ({SCORE_CHURN_PREDICTIONS_SQL}),
+u AS (SELECT country, canal, platform, user_id, max(churn_prediction) AS score, max(total_amount) AS amount FROM p GROUP BY ALL)
+SELECT country, canal, platform, count(*) AS customers, avg(score) AS avg_prediction,
+       count(*) FILTER (score >= 0.5) AS predicted_churners,
+       CAST(coalesce(sum(amount) FILTER (score >= 0.5), 0) AS BIGINT) AS amount_at_risk
+FROM u GROUP BY country, canal, platform
+"""
+
+CHURN_EMAIL_CAMPAIGN_SQL = f"""
+WITH p AS (SELECT user_id, max(churn_prediction) AS score FROM ({SCORE_CHURN_PREDICTIONS_SQL}) GROUP BY user_id),
+a AS (SELECT DISTINCT id, translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS email FROM feed_users)
+SELECT email, max(score) AS churn_prediction, count(DISTINCT user_id) AS customers
+FROM a JOIN p ON a.id = p.user_id WHERE score >= 0.5 AND email <> '' GROUP BY email
+"""
+
+CHURN_BY_SHOP_SECTION_SQL = f"""
+WITH p AS (SELECT user_id, max(churn_prediction) AS score FROM ({SCORE_CHURN_PREDICTIONS_SQL}) GROUP BY user_id),
+v AS (SELECT DISTINCT user_id, regexp_extract(split_part(split_part(url, '?', 1), '#', 1), '^([^/]*/){{3}}([^/]+)', 2) AS section FROM feed_events)
+SELECT section, count(*) AS visitors, avg(score) AS avg_prediction, count(*) FILTER (score >= 0.5) AS predicted_churners
+FROM v JOIN p USING (user_id) WHERE section <> '' GROUP BY section
+"""
+
+
+def _newest_first(*columns: str) -> str:
+    return ", ".join(f'"{c}" DESC NULLS LAST' for c in ("insert_timestamp", *columns))
+
+
+_WRITE_TIME = ("insert_timestamp", "year", "month", "day", "hour", "minute")
+_USER_ORDER = _newest_first(
+    "id", "firstname", "lastname", "email", "address", "canal", "country", "creation_date", "last_activity_date",
+    "gender", "age_group", "churn", *_WRITE_TIME,
+)
+_ORDER_ORDER = _newest_first("user_id", "id", "transaction_date", "item_count", "amount", *_WRITE_TIME, "coupon_code")
+
+# The rows that pass all data checks take the place of the feeds in the scoring statement.
+QUARANTINE_AND_SCORE_SQL = f"""
+WITH kept_users AS (
+    SELECT * FROM main.feed_users WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_USER_ORDER}) = 1
+), unique_orders AS (
+    SELECT * FROM main.feed_orders QUALIFY id IS NULL OR row_number() OVER (PARTITION BY id ORDER BY {_ORDER_ORDER}) = 1
+), known_orders AS (
+    SELECT * FROM unique_orders WHERE user_id IS NULL OR user_id IN (SELECT id FROM kept_users)
+), kept_orders AS (
+    SELECT * FROM known_orders QUALIFY coalesce(sum({_to_int('amount')}) OVER (PARTITION BY user_id), 0) >= 0
+), p AS ({SCORE_CHURN_PREDICTIONS_SQL.replace('feed_users', 'kept_users').replace('feed_orders', 'kept_orders')})
+SELECT * FROM p
+"""

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnyard.operators import scoring
+from churnyard.operators import audience, model_selection, scoring, weekly
 from churnyard.operators.features import MODEL_INPUT_COLUMNS
 from churnyard.plans.gold import gold_of
 from churnyard.plans.warehouse import Warehouse
-from churnyard.sources import feeds
+from churnyard.session import DEFAULT_AS_OF
+from churnyard.sources import feeds, tables
 
 PREDICT_FUNCTION = "predict_churn"
 
@@ -17,11 +19,59 @@ def production_model(spark: SparkSession, data_dir: str) -> scoring.LogisticChur
     return scoring.load_registered_model(feeds.churn_model_table(spark, data_dir), "customer_churn", "Production")
 
 
+def publish_predictions(warehouse: Warehouse, gold: DataFrame, model: scoring.LogisticChurnModel) -> DataFrame:
+    """Replace the predictions table by the scores of all gold rows. Readers see the old rows until
+    all new ones are written, also if the job stops before that."""
+    return warehouse.replace("churn_prediction", scoring.score_churn(gold, model))
+
+
 def score_churn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every gold row with the production model and replace the predictions table."""
-    model = production_model(spark, data_dir)
-    predictions = scoring.score_churn(gold_of(spark, data_dir), model)
-    return Warehouse.fresh(spark, "predictions").replace("churn_prediction", predictions)
+    return publish_predictions(Warehouse.fresh(spark, "predictions"), gold_of(spark, data_dir), production_model(spark, data_dir))
+
+
+def churn_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the predictions as a view and summarise it by country, channel and platform."""
+    warehouse = Warehouse.fresh(spark, "dashboard")
+    publish_predictions(warehouse, gold_of(spark, data_dir), production_model(spark, data_dir))
+    view = tables.publish_view(spark, warehouse.qualified("churn_prediction"), "churn_predictions_view")
+    return audience.churn_by_segment(view)
+
+
+def churn_email_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the e-mail addresses of customers likely to churn, each once."""
+    return audience.campaign_addresses(score_churn_predictions(spark, data_dir), feeds.feed_users(spark, data_dir))
+
+
+def churn_by_shop_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the parts of the shop whose visitors are likely to churn."""
+    return audience.churn_by_section(score_churn_predictions(spark, data_dir), feeds.feed_events(spark, data_dir))
+
+
+def weekly_churn_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score customers as they stood at each week's end, and count the likely churners who came back."""
+    users, orders, events = (feeds.feed(spark, data_dir, name) for name in ("users", "orders", "events"))
+    weeks = weekly.landed_weeks(users, orders, events)
+    every_week = spark.createDataFrame([(week,) for week in weeks], "week_end date")
+    if not weeks:
+        weeks = [DEFAULT_AS_OF.date()]
+    gold = weekly.features_by_week(users, orders, events, weeks)
+    scored = scoring.score_churn(gold, production_model(spark, data_dir)).select("week_end", "user_id", "churn_prediction")
+    tracked = every_week.join(weekly.returning_churners(scored, weekly.active_weeks(orders, events)), "week_end", "left")
+    counts = ("customers", "predicted_churners", "returned_churners")
+    return tracked.withColumns({c: F.coalesce(c, F.lit(0)) for c in counts})
+
+
+def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare all registered model versions on labelled gold rows, and store a registry in which the
+    best one is in production."""
+    registry = feeds.churn_model_table(spark, data_dir)
+    scores = model_selection.scores_by_version(gold_of(spark, data_dir), scoring.load_all_versions(registry))
+    warehouse = Warehouse.fresh(spark, "promotion")
+    areas = warehouse.replace("model_comparison", model_selection.roc_areas(scores))
+    report, promoted = model_selection.promote_best(registry, areas)
+    warehouse.replace("model_registry", promoted)
+    return report
 
 
 def predict_churn_sql(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnyard.operators import scoring, training
+from churnyard.operators.features import MODEL_INPUT_COLUMNS
 from churnyard.plans.gold import gold_of
 from churnyard.plans.warehouse import Warehouse
 from churnyard.session import shared_root
@@ -40,3 +41,18 @@ def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = warehouse.replace("gold_churn_features", gold_of(spark, data_dir))
     model = train_next_version(gold, f"{shared_root(spark)}/churnyard/model_registry")
     return scoring.score_churn(gold, model).select("user_id", "churn_prediction")
+
+
+def score_trained_model_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and register the next model version, and score every gold row with it twice: by its SQL
+    function, and by its weights in a plain column expression."""
+    warehouse = Warehouse.fresh(spark, "training-sql")
+    gold = warehouse.replace("gold_churn_features", gold_of(spark, data_dir))
+    model = train_next_version(gold, f"{shared_root(spark)}/churnyard/model_registry")
+    scoring.register_model_sql(spark, "predict_trained_churn", model)
+    gold.select("*", model.score_column().alias("direct_prediction")).createOrReplaceTempView("gold_with_direct_scores")
+    inputs = ", ".join(f"`{c}`" for c in MODEL_INPUT_COLUMNS)
+    return spark.sql(
+        f"SELECT user_id, {model.version} AS model_version, predict_trained_churn(struct({inputs})) AS sql_prediction, "
+        "direct_prediction FROM gold_with_direct_scores"
+    )

@@ -37,9 +37,6 @@ class Warehouse:
     def tables_root(self) -> str:
         return f"{self.root}/tables"
 
-    def table_path(self, name: str) -> str:
-        return tables.table_path(self.tables_root, self.schema, name)
-
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -49,8 +46,8 @@ class Warehouse:
     def landing(self, feed: str) -> str:
         return f"{self.root}/landing/{feed}"
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        return tables.replace_table(df, self.tables_root, self.schema, name, partition_by=partition_by)
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        return tables.replace_table(df, self.tables_root, self.schema, name)
 
     def table(self, name: str) -> DataFrame:
         return tables.scan_table(self.spark, self.tables_root, self.schema, name)

@@ -1,19 +1,25 @@
 """Named tables backed by explicit folders.
 
 Every table lives at a path under a warehouse root, ``{root}/{schema}/{name}``, and is registered
-in the session catalog as ``schema.name`` over that path. Because the data is addressed by path,
-a new Spark session (or a new cluster) re-registers the same tables and sees the same rows; the
-session catalog itself is only a name index.
-
-Replacing a Parquet table is not atomic: a job that fails mid-write can leave the table empty.
-Bronze is the record; silver, gold and predictions are rebuilt from it by rerunning the job.
+in the session catalog as ``schema.name``. Because the data is addressed by path, a new Spark session
+(or a new cluster) re-registers the same tables and sees the same rows; the session catalog itself
+is only a name index.
+
+Replacing a table writes a new folder, notes it in the table's list of versions and then points the name
+to it. A write that stops partway leaves the name with the old rows, and a view that was created
+over the name shows the new rows once they are complete. Folders of old versions stay until their
+owner removes them, so queries that still read them are not disturbed.
 """
 
 from __future__ import annotations
 
 import re
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -34,45 +40,62 @@ def ensure_schema(spark: SparkSession, root: str, schema: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{location}'")
 
 
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds a table's rows: that of its latest complete version, or the path itself
+    for tables that were not written by ``replace_table``."""
+    try:
+        versions = spark.read.schema("written_at long, folder string").json(f"{path}/versions")
+        return versions.agg(F.max(F.struct("written_at", "folder")).alias("last")).first()["last"]["folder"]
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return path
+
+
+def _point(spark: SparkSession, schema: str, name: str, fmt: str, folder: str) -> None:
+    """Make ``schema.name`` read the rows of a folder."""
+    qualified = f"`{schema}`.`{_check(name)}`"
+    if spark.catalog.tableExists(f"{schema}.{name}"):
+        if spark.table(qualified).dtypes == spark.read.format(fmt).load(folder).dtypes:
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(f"{schema}.{name}")
+            return
+        spark.sql(f"DROP TABLE {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{folder}'")
+
+
 def register_table(spark: SparkSession, root: str, schema: str, name: str, fmt: str = "parquet") -> str:
-    """Register ``schema.name`` over its folder if the session does not know it yet."""
+    """Register ``schema.name`` over its latest complete version, also if the session knows an older one."""
     ensure_schema(spark, root, schema)
-    qualified = f"`{schema}`.`{_check(name)}`"
-    if not spark.catalog.tableExists(f"{schema}.{name}"):
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} USING {fmt} LOCATION '{table_path(root, schema, name)}'"
-        )
-    else:
-        spark.catalog.refreshTable(f"{schema}.{name}")
+    _point(spark, schema, name, fmt, current_folder(spark, table_path(root, schema, name)))
     return f"{schema}.{name}"
 
 
-def replace_table(
-    df: DataFrame, root: str, schema: str, name: str, fmt: str = "parquet", partition_by: list[str] | None = None, rebalance: bool = False
-) -> DataFrame:
+def replace_table(df: DataFrame, root: str, schema: str, name: str, fmt: str = "parquet", rebalance: bool = False) -> DataFrame:
     """Replace a table in full with a query result and return the table.
 
-    With ``rebalance`` a shuffle before the write lets adaptive execution size the output files;
-    without it a query that only selects columns is written without any shuffle.
+    Readers get the old rows until all new ones are written. One job at a time may replace a table. With
+    ``rebalance`` a shuffle before the write lets adaptive execution size the output files; without it a
+    query that only selects columns is written without any shuffle.
     """
     spark = df.sparkSession
     ensure_schema(spark, root, schema)
     path = table_path(root, schema, name)
-    writer = (df.hint("rebalance") if rebalance else df).write.mode("overwrite").format(fmt).option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if spark.catalog.tableExists(f"{schema}.{name}"):
-        spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{name}`")
-    writer.saveAsTable(f"{schema}.{name}")
+    folder = f"{path}/version-{uuid.uuid4().hex}"
+    (df.hint("rebalance") if rebalance else df).write.format(fmt).save(folder)
+    version = spark.createDataFrame([(time.time_ns(), folder)], "written_at long, folder string")
+    version.coalesce(1).write.mode("append").json(f"{path}/versions")
+    _point(spark, schema, name, fmt, folder)
     return spark.table(f"{schema}.{name}")
 
 
 def scan_table(spark: SparkSession, root: str, schema: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table by qualified name, registering it from its folder first if needed."""
+    """Read a table by qualified name, registering its latest complete version first."""
     return spark.table(register_table(spark, root, schema, name, fmt))
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a result as a session view."""
-    df.createOrReplaceTempView(_check(name))
-    return df.sparkSession.table(name)
+def publish_view(spark: SparkSession, table: str, view: str) -> DataFrame:
+    """Expose a registered table as a session view. The view looks the table up by name whenever it is
+    read, so it shows the new rows after the table was replaced."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{_check(view)}` AS SELECT * FROM {'.'.join(f'`{_check(p)}`' for p in table.split('.'))}")
+    return spark.table(view)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from churnyard.plans import checks, columns, duckdb_sql as sql, gold, labelling, scoring
+from churnyard.plans import checks, columns, duckdb_sql as sql, gold, labelling, quarantine, scoring
 from conftest import assert_same_multiset, duck
 
 CASES = {
@@ -46,6 +46,10 @@ CASES = {
     "data_quality_tests": (checks.data_quality_tests, sql.DATA_QUALITY_TESTS_SQL),
     "score_churn_predictions": (scoring.score_churn_predictions, sql.SCORE_CHURN_PREDICTIONS_SQL),
     "predict_churn_sql": (scoring.predict_churn_sql, sql.PREDICT_CHURN_SQL_SQL),
+    "quarantine_and_score": (quarantine.quarantine_and_score, sql.QUARANTINE_AND_SCORE_SQL),
+    "churn_dashboard": (scoring.churn_dashboard, sql.CHURN_DASHBOARD_SQL),
+    "churn_email_campaign": (scoring.churn_email_campaign, sql.CHURN_EMAIL_CAMPAIGN_SQL),
+    "churn_by_shop_section": (scoring.churn_by_shop_section, sql.CHURN_BY_SHOP_SECTION_SQL),
     "baseline_churn_score": (scoring.baseline_churn_score, sql.BASELINE_CHURN_SCORE_SQL),
 }
 
