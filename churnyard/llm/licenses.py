@@ -101,7 +101,7 @@ def _rules(phrases: dict[str, str]) -> Column:
     """All rules as one constant array, grouped by keyword; base phrases are in tier 0."""
     groups: dict[str, list[Column]] = {}
     for keyword, label, tier, sure, wording in (*((phrase, label, 0, 1.0, phrase) for phrase, label in phrases.items()), *license_rules()):
-        values = {"label": label, "tier": tier, "sure": sure, "pattern": f" {wording}(?= |$)"}
+        values = {"label": label, "tier": tier, "sure": sure, "pattern": rf" {wording}(?= |\z)"}
         groups.setdefault(keyword, []).append(F.struct(*[F.lit(v).alias(n) for n, v in values.items()]))
     return F.array(*[F.struct(F.lit(keyword).alias("keyword"), F.array(*rules).alias("rules")) for keyword, rules in groups.items()])
 

@@ -5,6 +5,24 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+# Kinds of storage that tasks can open by themselves.
+SCHEMES = {"file", "hdfs", "viewfs", "s3", "gs", "gcs", "abfs", "abfss"}
+
+
+def shared_address(spark: SparkSession, folder: str) -> str:
+    """The full address of a folder, as tasks open it.
+
+    A folder without a scheme lies in the file system that is Spark's default, not on the machine that
+    a task happens to run on. Storage that tasks can't open is an error before anything is written.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    scheme, _, rest = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().partition(":")
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    if scheme not in SCHEMES:
+        raise ValueError(f"tasks can't open files in {folder}: storage of the kind {scheme!r} is not supported")
+    return f"{scheme}:{rest}" if rest.startswith("//") else f"{scheme}://{rest}"
 
 
 def create(folder: str, suffix: str):

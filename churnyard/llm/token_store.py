@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnyard.llm import perfect_hash
-from churnyard.llm.shared_files import create, open_random
+from churnyard.llm.shared_files import create, open_random, shared_address
 from churnyard.llm.storage import RunFolder
 from churnyard.llm.token_ids import encoded_texts, encoder_for
 
@@ -122,7 +122,8 @@ def write_token_store(
     """
     keyed = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NULL_KEY)).alias("key"), F.col(text_column).alias("text"))
     dealt = keyed.repartitionByRange("key").sortWithinPartitions("key")
-    shards = folder.keep(dealt.mapInArrow(_write(f"{folder.path}/ids", tokenizer, end_id), _MANIFEST))
+    address = shared_address(folder.spark, f"{folder.path}/ids")
+    shards = folder.keep(dealt.mapInArrow(_write(address, tokenizer, end_id), _MANIFEST))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
     return shards.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
 

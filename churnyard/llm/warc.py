@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnyard.llm.shared_files import create, open_random
+from churnyard.llm.shared_files import create, open_random, shared_address
 from churnyard.llm.storage import RunFolder
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -98,11 +98,14 @@ def write_warc(
     source = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).alias("url"), payload.alias("payload"))
     source = source.withColumn("same", F.when(F.length("payload") >= least_bytes, F.sha1("payload")))
     # Only digests that occur more than once matter, and map tasks merge them before the shuffle.
-    first = source.groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1 and same is not null").drop("n")
-    dealt = source.join(first, "same", "left").select(
-        "id", "url", "payload", F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")
-    )
-    return folder.keep(dealt.mapInArrow(_write(f"{folder.path}/warc", date), _INDEX))
+    narrow = source.where("same is not null").select("id", "same")
+    first = narrow.groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Which pages are revisits is told without their payloads, so a common payload does not fill one task.
+    revisits = narrow.join(first, "same").where(~F.col("id").eqNullSafe(F.col("first"))).distinct()
+    revisits = revisits.select(F.col("id").alias("known"), F.col("same").alias("digest"), F.col("first").alias("refers_to"))
+    dealt = source.join(revisits, F.col("id").eqNullSafe(F.col("known")) & (F.col("same") == F.col("digest")), "left")
+    address = shared_address(folder.spark, f"{folder.path}/warc")
+    return folder.keep(dealt.select("id", "url", "payload", "refers_to").mapInArrow(_write(address, date), _INDEX))
 
 
 def _page(urn: str | None) -> int | None:
@@ -160,13 +163,13 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_warc(index: DataFrame) -> DataFrame:
     """Read the records that some rows of an index name, checking each payload against its digest.
 
-    Returns id, url, payload (null for revisits), payload_bytes and payload_digest (both of the full
+    Returns id, url (percent-encoded), payload (null for revisits), payload_bytes and payload_digest (both of the full
     payload, also for revisits), record_type and refers_to (the id of the page with the payload).
     """
     # A task takes the records of 64 MB of a file, so large archives are read by many tasks.
     stretches = index.groupBy("file", F.floor(F.col("offset") / (1 << 26)).alias("stretch")).agg(
         F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("ranges")
     )
-    # Rows are few but stand for much data, so they are dealt out by number and not by their size.
+    # Rows are few but stand for much data, so they are dealt out in turn and not by their size.
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return stretches.repartition(tasks, "file", "stretch").mapInArrow(_read, _RECORD)
+    return stretches.repartition(tasks).mapInArrow(_read, _RECORD)
