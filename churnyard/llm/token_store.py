@@ -123,7 +123,8 @@ def write_token_store(
     keyed = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NULL_KEY)).alias("key"), F.col(text_column).alias("text"))
     dealt = keyed.repartitionByRange("key").sortWithinPartitions("key")
     address = shared_address(folder.spark, f"{folder.path}/ids")
-    shards = folder.keep(dealt.mapInArrow(_write(address, tokenizer, end_id), _MANIFEST))
+    # Small batches, since the tasks also hold the sorted texts and the tokenizer.
+    shards = folder.keep(dealt.mapInArrow(_write(address, tokenizer, end_id), _MANIFEST), batch_bytes=1 << 22)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
     return shards.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
 
