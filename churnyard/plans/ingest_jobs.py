@@ -9,6 +9,7 @@ Landing steps split the feeds by their own write time, as batches would have arr
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,13 @@ def land_step(spark: SparkSession, data_dir: str, warehouse: Warehouse, feed: st
     landing.land_feed(rows, warehouse.landing(feed), feed, mode, partition_by)
 
 
+def land_feeds(spark: SparkSession, data_dir: str, warehouse: Warehouse, start: dt.datetime | None = None, end: dt.datetime | None = None,
+               mode: str = "append") -> None:
+    """Land the rows of all feeds. The feeds are independent, so they land together."""
+    with ThreadPoolExecutor(len(FEED_NAMES)) as pool:
+        list(pool.map(lambda feed: land_step(spark, data_dir, warehouse, feed, start, end, mode), FEED_NAMES))
+
+
 def ingest_feeds_into(spark: SparkSession, warehouse: Warehouse, names=FEED_NAMES, fmt_known: bool = True) -> dict[str, int]:
     """Ingest the landing folders of ``names`` into their bronze tables, concurrently."""
     return ingest(spark, {
@@ -166,8 +174,7 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all three feeds, ingest them as concurrent streams, then count each bronze table."""
     use_utc(spark)
     warehouse = Warehouse.fresh(spark, "ingest")
-    for feed in FEED_NAMES:
-        land_step(spark, data_dir, warehouse, feed)
+    land_feeds(spark, data_dir, warehouse)
     ingest_feeds_into(spark, warehouse)
     return bronze_counts(warehouse)
 
@@ -177,8 +184,7 @@ def ingest_bronze_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     file extensions and every column is taken. Reports rows and columns per bronze table."""
     use_utc(spark)
     warehouse = Warehouse.fresh(spark, "auto")
-    for feed in FEED_NAMES:
-        land_step(spark, data_dir, warehouse, feed)
+    land_feeds(spark, data_dir, warehouse)
     ingest_feeds_into(spark, warehouse, fmt_known=False)
     spark_rows = []
     for feed in FEED_NAMES:
@@ -224,8 +230,7 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         for feed in FEED_NAMES:
             before[feed] = bronze_table(session, bronze_target(wh, feed)).count() if number > 1 else 0
         if land is not None:
-            for feed in FEED_NAMES:
-                land_step(session, data_dir, wh, feed, *land)
+            land_feeds(session, data_dir, wh, *land)
         ingest_feeds_into(session, wh)
         for feed in FEED_NAMES:
             total = bronze_table(session, bronze_target(wh, feed)).count()
@@ -248,7 +253,6 @@ def ingest_after_landing_overwrite(spark: SparkSession, data_dir: str) -> DataFr
         # The first and last step also take what was written before and after these days.
         start = None if day == days[0] else _midnight(day)
         end = None if day == days[-1] else _midnight(day + dt.timedelta(days=1))
-        for feed in FEED_NAMES:
-            land_step(spark, data_dir, warehouse, feed, start, end, mode="overwrite")
+        land_feeds(spark, data_dir, warehouse, start, end, mode="overwrite")
         ingest_feeds_into(spark, warehouse)
     return bronze_counts(warehouse)

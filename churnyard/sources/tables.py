@@ -52,11 +52,11 @@ def current_folder(spark: SparkSession, path: str) -> str:
         return path
 
 
-def _point(spark: SparkSession, schema: str, name: str, fmt: str, folder: str) -> None:
-    """Make ``schema.name`` read the rows of a folder."""
+def _point(spark: SparkSession, schema: str, name: str, fmt: str, folder: str, dtypes: list[tuple[str, str]] | None = None) -> None:
+    """Make ``schema.name`` read the rows of a folder, whose column types are read from it if not given."""
     qualified = f"`{schema}`.`{_check(name)}`"
     if spark.catalog.tableExists(f"{schema}.{name}"):
-        if spark.table(qualified).dtypes == spark.read.format(fmt).load(folder).dtypes:
+        if spark.table(qualified).dtypes == (dtypes or spark.read.format(fmt).load(folder).dtypes):
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folder}'")
             spark.catalog.refreshTable(f"{schema}.{name}")
             return
@@ -85,7 +85,7 @@ def replace_table(df: DataFrame, root: str, schema: str, name: str, fmt: str = "
     (df.hint("rebalance") if rebalance else df).write.format(fmt).save(folder)
     version = spark.createDataFrame([(time.time_ns(), folder)], "written_at long, folder string")
     version.coalesce(1).write.mode("append").json(f"{path}/versions")
-    _point(spark, schema, name, fmt, folder)
+    _point(spark, schema, name, fmt, folder, df.dtypes)
     return spark.table(f"{schema}.{name}")
 
 
