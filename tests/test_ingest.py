@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from churnyard.plans import ingest_jobs
 from churnyard.plans.ingest_jobs import bronze_target, ingest_feeds_into, written_between
 from churnyard.plans.warehouse import Warehouse
 from churnyard.sources import feeds, landing
@@ -198,3 +199,25 @@ def test_json_values_of_another_type_fail(spark):
     with pytest.raises(SchemaConflict):
         ingest_feed(spark, folder, target, "json")
     assert bronze_table(spark, target).count() == 2
+
+
+def _few_rows(spark, source_dir, tmp_path):
+    """A data folder with the first rows of each feed."""
+    for feed in ("users", "orders", "events"):
+        feeds.feed(spark, source_dir, feed).orderBy("insert_timestamp", "id" if feed != "events" else "event_id").limit(25).coalesce(1).write.parquet(f"{tmp_path}/feed_{feed}.parquet")
+    return str(tmp_path)
+
+
+def test_formats_are_told_from_file_names_and_all_columns_are_taken(spark, odd_dir, tmp_path, monkeypatch):
+    data_dir, wh = _few_rows(spark, odd_dir, tmp_path), Warehouse.fresh(spark, "t-auto")
+    monkeypatch.setattr(ingest_jobs.Warehouse, "fresh", lambda *_: wh)
+    assert {r.table_name: r.row_count for r in ingest_jobs.ingest_bronze_auto(spark, data_dir).collect()} == {"users": 25, "orders": 25, "events": 25}
+    for feed in ("users", "orders", "events"):
+        source = feeds.feed(spark, data_dir, feed)
+        assert _rows(ingest_jobs.in_feed_order(bronze_table(spark, bronze_target(wh, feed)), source)) == _rows(source)
+
+
+def test_partition_values_come_from_folder_names(spark, odd_dir, tmp_path):
+    data_dir = _few_rows(spark, odd_dir, tmp_path)
+    columns = ["user_id", "event_id", *feeds.PARTITION_COLUMNS]
+    assert _rows(ingest_jobs.scan_landing_partitions(spark, data_dir).select(*columns)) == _rows(feeds.feed_events(spark, data_dir).select(*columns))
