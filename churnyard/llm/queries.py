@@ -57,12 +57,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents by BPE ranks, decode them again, and return digests of both."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_ids(encode_texts(documents, ranks).drop("text"), ranks).select(
+    digests = decode_ids(encode_texts(documents, ranks).drop("text"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    # Small batches, since each task holds the ranks twice and texts, ids and bytes at once.
+    return RunFolder(spark, "bpe").keep(digests, batch_bytes=1 << 22)
 
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
