@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnyard.operators import audience, model_selection, scoring, weekly
+from churnyard.operators import audience, drift, model_selection, scoring, weekly
 from churnyard.operators.features import MODEL_INPUT_COLUMNS
 from churnyard.plans.gold import gold_of
 from churnyard.plans.warehouse import Warehouse
@@ -62,6 +64,14 @@ def weekly_churn_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracked.withColumns({c: F.coalesce(c, F.lit(0)) for c in counts})
 
 
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the model's inputs moved from 2026-01-05 to 2026-01-19, from one pass over the feeds."""
+    dates = [dt.date(2026, 1, 5), dt.date(2026, 1, 19)]
+    landed = F.col(feeds.WRITE_TIME) < F.lit(dt.datetime.combine(dates[-1], dt.time()))
+    gold = weekly.features_by_week(*(feeds.feed(spark, data_dir, name).where(landed) for name in ("users", "orders", "events")), dates)
+    return drift.input_drift(*(gold.where(F.col("week_end") == F.lit(date)) for date in dates))
+
+
 def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all registered model versions on labelled gold rows, and store a registry in which the
     best one is in production."""
