@@ -369,3 +369,19 @@ WITH kept_users AS (
 ), p AS ({SCORE_CHURN_PREDICTIONS_SQL.replace('feed_users', 'kept_users').replace('feed_orders', 'kept_orders')})
 SELECT * FROM p
 """
+
+_ATTRIBUTES = "email, creation_date, firstname, lastname, address, canal, country, gender, age_group, churn"
+
+USER_PROFILE_HISTORY_SQL = f"""
+WITH landed AS (
+    SELECT * FROM feed_users WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id, insert_timestamp ORDER BY {_USER_ORDER}) = 1
+), cleaned AS ({SILVER_USERS_SQL.replace("FROM feed_users", ", insert_timestamp FROM landed")}),
+starts AS (
+    SELECT * FROM cleaned WINDOW w AS (PARTITION BY user_id ORDER BY insert_timestamp)
+    QUALIFY row_number() OVER w = 1 OR row({_ATTRIBUTES}) IS DISTINCT FROM lag(row({_ATTRIBUTES})) OVER w
+)
+SELECT user_id, {_ATTRIBUTES}, insert_timestamp AS valid_from,
+       lead(insert_timestamp) OVER (PARTITION BY user_id ORDER BY insert_timestamp) AS valid_to
+FROM starts
+"""

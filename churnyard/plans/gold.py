@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnyard.operators import features, silver, stats
+from churnyard.operators import features, profiles, silver, stats
 from churnyard.plans.warehouse import Warehouse
 from churnyard.session import DEFAULT_AS_OF, use_utc
 from churnyard.sources import feeds
@@ -100,3 +100,11 @@ def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in ("users", "orders", "events")
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the profile history from the rows landed before 2026-01-05, then extend it by the later ones."""
+    users, split = feeds.feed_users(spark, data_dir), F.lit("2026-01-05 00:00:00").cast("timestamp")
+    warehouse = Warehouse.fresh(spark, "profiles")
+    history = warehouse.replace("user_profile_history", profiles.extend_history(None, users.where(F.col(feeds.WRITE_TIME) < split)))
+    return warehouse.replace("user_profile_history", profiles.extend_history(history, users.where(F.col(feeds.WRITE_TIME) >= split)))

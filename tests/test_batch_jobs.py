@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from churnyard.operators import profiles
 from churnyard.plans import checks, columns, duckdb_sql as sql, gold, labelling, quarantine, scoring
+from churnyard.sources import feeds
 from conftest import assert_same_multiset, duck
 
 CASES = {
@@ -46,6 +48,7 @@ CASES = {
     "data_quality_tests": (checks.data_quality_tests, sql.DATA_QUALITY_TESTS_SQL),
     "score_churn_predictions": (scoring.score_churn_predictions, sql.SCORE_CHURN_PREDICTIONS_SQL),
     "predict_churn_sql": (scoring.predict_churn_sql, sql.PREDICT_CHURN_SQL_SQL),
+    "user_profile_history": (gold.user_profile_history, sql.USER_PROFILE_HISTORY_SQL),
     "quarantine_and_score": (quarantine.quarantine_and_score, sql.QUARANTINE_AND_SCORE_SQL),
     "churn_dashboard": (scoring.churn_dashboard, sql.CHURN_DASHBOARD_SQL),
     "churn_email_campaign": (scoring.churn_email_campaign, sql.CHURN_EMAIL_CAMPAIGN_SQL),
@@ -62,3 +65,10 @@ def test_job_matches_sql(spark, name, folder):
     data_dir = f"{data_root()}/{folder}"
     job, statement = CASES[name]
     assert_same_multiset(job(spark, data_dir), duck(data_dir), statement)
+
+
+def test_profile_history_does_not_change_with_rows_it_knows(spark, odd_dir):
+    users = feeds.feed_users(spark, odd_dir)
+    history = profiles.extend_history(None, users).cache()
+    again = profiles.extend_history(history, users)
+    assert history.count() == again.count() and not history.exceptAll(again).count()
