@@ -14,35 +14,50 @@ from churnyard.sources import feeds
 from churnyard.streaming.gold_upkeep import GoldUpkeep
 
 
-def replay_windows(spark: SparkSession, data_dir: str, minutes: int = 10) -> list[tuple[int, dt.datetime, dt.datetime]]:
-    """The write-time windows that hold feed rows, oldest first: (start in epoch seconds, start, end)."""
-    starts = None
-    for name in ("users", "orders", "events"):
-        found = feeds.feed(spark, data_dir, name).where("insert_timestamp is not null").select(
-            F.window(F.col("insert_timestamp").cast("timestamp"), f"{minutes} minutes")["start"].alias("start")
-        )
-        starts = found if starts is None else starts.union(found)
-    # One row a window reaches the driver, however many rows the feeds hold.
-    rows = starts.distinct().select(F.unix_seconds("start").alias("id"), "start").orderBy("id").collect()
-    return [(r["id"], r["start"], r["start"] + dt.timedelta(minutes=minutes)) for r in rows]
-
+def merge_batches(
+    spark: SparkSession,
+    root: str,
+    users: DataFrame,
+    orders: DataFrame,
+    events: DataFrame,
+    run: int,
+    minutes: int = 10,
+    batches_per_pass: int = 1008,
+) -> None:
+    """Merge feed rows into the gold state under ``root``, in batches of one write-time window each.
+
+    Batches are applied oldest first, up to ``batches_per_pass`` windows (by default those of a week) in
+    one pass over the rows; a stop loses at most the pass it falls in. Batches that are part of the state
+    are skipped. Rows without a write time belong to no batch.
+    """
+    upkeep = GoldUpkeep(use_utc(spark), root, DEFAULT_AS_OF, run=run)
+    window, span = minutes * 60, minutes * 60 * batches_per_pass
+    written = F.unix_seconds(F.col("insert_timestamp").cast("timestamp"))
+    parts = [rows.withColumn("batch", written - F.pmod(written, F.lit(window))) for rows in (users, orders, events)]
+    passes = None
+    for part in parts:
+        found = part.where("batch is not null").groupBy((F.col("batch") - F.pmod("batch", F.lit(span))).alias("start")).agg(F.max("batch").alias("upto"))
+        passes = found if passes is None else passes.union(found)
+    done = upkeep.last_batch()
+    # One row a pass reaches the driver, however many rows the feeds hold.
+    for start, upto in passes.groupBy("start").agg(F.max("upto")).orderBy("start").collect():
+        if done is None or upto > done:
+            lo, hi = (dt.datetime.fromtimestamp(t, dt.timezone.utc) for t in (start, start + span))
+            upkeep.apply_all(upto, *[written_between(part, lo, hi) for part in parts])
 
-def merge_feed_batches(spark: SparkSession, data_dir: str, root: str, minutes: int = 10) -> DataFrame:
-    """Merge the feeds into the gold state under ``root``, one write-time window at a time.
 
-    Windows that are part of the state already are skipped, so a run over an existing folder resumes
-    at the first window not yet merged. Returns the gold table after the last window."""
-    upkeep = GoldUpkeep(use_utc(spark), root, DEFAULT_AS_OF)
-    done = upkeep.last_batch()
-    for batch_id, start, end in replay_windows(spark, data_dir, minutes):
-        if done is None or batch_id > done:
-            upkeep.apply(batch_id, *[written_between(feeds.feed(spark, data_dir, n), start, end) for n in ("users", "orders", "events")])
-    return upkeep.gold()
+def merge_feed_batches(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Merge all feed rows that are not part of the gold state under ``root`` yet, as a run of its own,
+    and return the gold table."""
+    use_utc(spark)
+    run = GoldUpkeep(spark, root).last_run() + 1
+    merge_batches(spark, root, *[feeds.feed(spark, data_dir, n) for n in ("users", "orders", "events")], run)
+    return GoldUpkeep(spark, root).gold()
 
 
 def incremental_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feeds in ten-minute landing batches, oldest first; after each batch, the gold rows
-    of every user it touched are recomputed over all rows landed so far."""
+    """Merge the feeds in ten-minute landing batches, oldest first; each batch replaces the gold rows of
+    the users it touches by rows computed over all that had landed by then."""
     return merge_feed_batches(spark, data_dir, f"{Warehouse.fresh(spark, 'incremental').root}/gold_upkeep")
 
 
