@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnyard.llm import licenses, perfect_hash
 from churnyard.llm.bpe_tree import TreeCodec, decode_ids, encode_texts
+from churnyard.llm.components import _with_least, connected_components
 from churnyard.llm.embedding_dups import link_embeddings
 from churnyard.llm.jaccard_join import jaccard_components, jaccard_links
 from churnyard.llm.license_signatures import SIGNATURES, TITLES
@@ -168,6 +169,24 @@ def test_license_keywords_occur_in_all_that_their_rules_match():
     assert [text for text in texts if not any(k in text for k in licenses.KEYWORDS)] == []
 
 
+def test_components_of_stars_chains_and_cliques(spark):
+    """Groups of every shape get their smallest vertex; ids are shuffled so that it lies anywhere."""
+    ids = np.random.default_rng(5).permutation(900).tolist()
+    star = [(ids[0], v) for v in ids[1:400]]
+    chain = list(zip(ids[400:470], ids[401:471]))
+    clique = [(a, b) for a in ids[480:500] for b in ids[480:500]]
+    edges = spark.createDataFrame([*star, *chain, *clique, *star[:9], (None, 3), (ids[600], ids[600])], "a long, b long")
+    got = {r.id: r.component for r in connected_components(edges, RunFolder(spark, "t")).collect()}
+    assert got == {v: min(group) for group in (ids[:400], ids[400:471], ids[480:500]) for v in group}
+
+
+def test_the_edges_of_one_vertex_are_dealt_over_many_keys(spark):
+    edges = spark.range(1, 20001).selectExpr("0L as a", "id as b")
+    rows = _with_least(edges)
+    assert rows.where("m = 1").count() == 20000
+    assert rows.groupBy("a", "part").count().agg({"count": "max"}).first()[0] < 1000
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.standard_normal((600, 16))
