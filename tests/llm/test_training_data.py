@@ -21,6 +21,7 @@ from churnyard.llm.license_signatures import SIGNATURES, TITLES
 from churnyard.llm.licenses import scan_licenses
 from churnyard.llm.packing import pack_documents
 from churnyard.llm.quality import score_quality
+from churnyard.llm.queries import LICENSE_PHRASES
 from churnyard.llm.storage import RunFolder
 from churnyard.llm.token_store import read_token_store, write_token_store
 from churnyard.llm.toxicity import score_toxicity
@@ -81,6 +82,30 @@ def test_warc_round_trip(spark):
     assert bytes(got[5].payload) == b"p" * 100_000
 
 
+def test_license_phrases_match_brute_force(spark):
+    """Texts are made up of phrases, parts of phrases and odd separators; each word window is compared."""
+    phrases = LICENSE_PHRASES
+    random = np.random.default_rng(8)
+    words = sorted({word for phrase in phrases for word in phrase.split()}) + ["of", "b\u00fcro", "\u0130", "nc\u00a0", "2\u0085", "\u212a"]
+    between = [" ", " ", "-", "\n", " / ", "\t(", ".", "\x00"]
+    texts = [*ODD, "cc by nc cc by nc by nc", "xcc by nc", "CC BY NC" * 3]
+    for _ in range(400):
+        parts = [str(random.choice([*phrases] if random.random() < 0.3 else words)) for _ in range(random.integers(1, 30))]
+        parts = [part.upper() if random.random() < 0.2 else part.replace(" ", str(random.choice(between))) for part in parts]
+        texts.append("".join(part + str(random.choice(between)) for part in parts))
+    texts.append(" by ".join(texts[-200:]) * 40)
+    wanted = {}
+    for number, text in enumerate(texts):
+        lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+        places = [(i, label) for phrase, label in phrases.items() for i in range(len(found)) if found[i : i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places]
+        wanted[number] = (len(found), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+    rows = scan_licenses(_texts(spark, texts), phrases).collect()
+    assert {r.id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in rows} == wanted
+    assert all(set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1 for r in rows)
+
+
 def test_license_places_and_suppression(spark):
     texts = [*ODD, "Released under the MIT License; under  the mit-license!", "Licensed under the GPL version 3. Under the GPL version 3"]
     rows = {r.id: r for r in scan_licenses(_texts(spark, texts), {"under the mit license": "mit"}).collect()}
