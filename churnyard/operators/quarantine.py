@@ -24,17 +24,23 @@ def keep_latest(rows: DataFrame, key: str, check: str) -> tuple[DataFrame, DataF
     """Of the rows of each non-NULL key keep the one that landed last; return (kept, set aside).
 
     Of rows that landed together the greatest is kept, comparing columns in table order with NULL lowest.
-    Of equal rows one stays. Rows with a NULL key are in neither result.
+    Of equal rows one stays. Rows with a NULL key are in neither result. Only the rows of repeated keys are
+    compared for the second result.
     """
     columns = rows.columns
+    rows = rows.where(F.col(key).isNotNull())
+    # Within a key, the write time and the other columns order rows as all columns do.
+    order = F.struct(WRITE_TIME, *[c for c in columns if c not in (key, WRITE_TIME)])
+
+    def latest(of: DataFrame) -> DataFrame:
+        return of.groupBy(key).agg(F.max(order).alias("latest"))
+
+    repeated = rows.groupBy(F.col(key).alias("repeated")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("repeated")
     # Copies of a row are one row from here on.
-    distinct = rows.where(F.col(key).isNotNull()).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    order = F.struct(F.col(WRITE_TIME).alias("landed"), F.struct(*columns).alias("row"))
-    latest = distinct.groupBy(F.col(key).alias("key")).agg(F.max(order)["row"].alias("latest"))
-    rest = distinct.join(latest, F.col(key) == F.col("key")).withColumn(
-        "copies", F.col("copies") - F.struct(*columns).eqNullSafe(F.col("latest")).cast("long")
-    )
-    return latest.select("latest.*"), _marked(rest.where("copies > 0").select(*columns, "copies"), check, F.col("copies"))
+    distinct = rows.join(repeated, F.col(key) == F.col("repeated"), "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    rest = distinct.join(latest(distinct), key).withColumn("copies", F.col("copies") - order.eqNullSafe(F.col("latest")).cast("long"))
+    kept = latest(rows).select(key, "latest.*").select(*columns)
+    return kept, _marked(rest.where("copies > 0").select(*columns, "copies"), check, F.col("copies"))
 
 
 def sound_users(users: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,17 +55,19 @@ def unique_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept.unionByName(orders.where(F.col("id").isNull())), older
 
 
-def known_buyers(orders: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Orders whose user id is NULL or that of a users row, and the rows set aside."""
-    keys = users.select(F.col("id").alias("known"))
-    orphans = orders.where(F.col("user_id").isNotNull()).join(keys, F.col("user_id") == F.col("known"), "left_anti")
-    kept = orders.join(keys, F.col("user_id") == F.col("known"), "left_semi").unionByName(orders.where(F.col("user_id").isNull()))
-    return kept, _marked(orphans, "relationships_orders_user_id")
+def unknown_buyers(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """The non-NULL user ids of orders that no users row has, once each, as ``buyer``."""
+    buyers = orders.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("buyer")).distinct()
+    return buyers.join(users.select(F.col("id").alias("known")), F.col("buyer") == F.col("known"), "left_anti")
+
+
+def negative_buyers(orders: DataFrame) -> DataFrame:
+    """The user ids whose orders' whole amounts sum below zero, as ``buyer``. Orders without a user id
+    count as those of one user, whose id is NULL."""
+    return orders.groupBy(F.col("user_id").alias("buyer")).agg(F.sum(to_int("amount")).alias("total")).where("total < 0").select("buyer")
 
 
-def nonnegative_buyers(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Orders of user ids whose whole amounts do not sum below zero, and the rows set aside. Orders
-    without a user id count as those of one user."""
-    totals = orders.groupBy(F.col("user_id").alias("buyer")).agg(F.sum(to_int("amount")).alias("total")).where("total < 0").select("buyer")
+def without_buyers(orders: DataFrame, buyers: DataFrame, check: str) -> tuple[DataFrame, DataFrame]:
+    """Split orders into those of other user ids than ``buyers`` and the rows set aside."""
     same = F.col("user_id").eqNullSafe(F.col("buyer"))
-    return orders.join(totals, same, "left_anti"), _marked(orders.join(totals, same, "left_semi"), "assert_orders_amount_must_be_above_zero")
+    return orders.join(buyers, same, "left_anti"), _marked(orders.join(buyers, same, "left_semi"), check)

@@ -16,13 +16,19 @@ def set_aside(warehouse: Warehouse, users: DataFrame, orders: DataFrame) -> tupl
 
     The rest is stored in the tables ``set_aside_users`` and ``set_aside_orders``: the check a row
     failed, the number of equal rows, and the row. What each step keeps is stored before the next one reads it.
+    So are the user ids whose orders go: they are few, and a stored table's size tells Spark to send it to
+    the orders instead of shuffling these.
     """
     users, rejected = quarantine.sound_users(users)
     users = warehouse.replace("kept_users", users)
     warehouse.replace("set_aside_users", rejected)
     orders, repeated = quarantine.unique_orders(orders)
-    orders, orphans = quarantine.known_buyers(warehouse.replace("unique_orders", orders), users)
-    orders, negative = quarantine.nonnegative_buyers(warehouse.replace("known_orders", orders))
+    orders = warehouse.replace("unique_orders", orders)
+    unknown = warehouse.replace("unknown_buyers", quarantine.unknown_buyers(orders, users))
+    orders, orphans = quarantine.without_buyers(orders, unknown, "relationships_orders_user_id")
+    orders = warehouse.replace("known_orders", orders)
+    below_zero = warehouse.replace("negative_buyers", quarantine.negative_buyers(orders))
+    orders, negative = quarantine.without_buyers(orders, below_zero, "assert_orders_amount_must_be_above_zero")
     orders = warehouse.replace("kept_orders", orders)
     warehouse.replace("set_aside_orders", repeated.unionByName(orphans).unionByName(negative))
     return users, orders
