@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from churnyard.plans import ingest_jobs
 from churnyard.plans.ingest_jobs import bronze_target, ingest_feeds_into, written_between
 from churnyard.plans.warehouse import Warehouse
+from churnyard.session import small_files_session
 from churnyard.sources import feeds, landing
 from churnyard.streaming import ingest as ingestion
 from churnyard.streaming.ingest import CheckpointMismatch, SchemaConflict, bronze_table, ingest_feed, widen
@@ -221,3 +222,17 @@ def test_partition_values_come_from_folder_names(spark, odd_dir, tmp_path):
     data_dir = _few_rows(spark, odd_dir, tmp_path)
     columns = ["user_id", "event_id", *feeds.PARTITION_COLUMNS]
     assert _rows(ingest_jobs.scan_landing_partitions(spark, data_dir).select(*columns)) == _rows(feeds.feed_events(spark, data_dir).select(*columns))
+
+
+def test_a_day_is_read_alone_and_small_batches_land_on_several_cores(spark, odd_dir):
+    wh, days = Warehouse.fresh(spark, "t-days"), [dt.date(2026, 1, day) for day in (5, 6, 7)]
+    batches = ingest_jobs.feeds_by_day(small_files_session(spark), odd_dir, wh, days)
+    for feed in ("users", "orders", "events"):
+        source = feeds.feed(spark, odd_dir, feed)
+        bounds = [None, dt.datetime(2026, 1, 6), dt.datetime(2026, 1, 7), None]
+        for batch, start, end in zip(batches, bounds, bounds[1:]):
+            assert _rows(batch[feed]) == _rows(written_between(source, start, end))
+    assert "PartitionFilters: [isnotnull(batch_day" in batches[1]["orders"]._jdf.queryExecution().executedPlan().toString()
+    ingest_jobs.land_batches(wh, batches[1])
+    files = landing.scan_partitioned(spark, wh.landing("events"), "csv").inputFiles()
+    assert len({file.rsplit("/", 1)[1].split("-")[1] for file in files}) > 1  # the number of the task that wrote it
