@@ -99,10 +99,6 @@ def _days(start: dt.date = FEED_START, end: dt.date = FEED_END):
         d += dt.timedelta(days=1)
 
 
-def _midnight(d: dt.date) -> dt.datetime:
-    return dt.datetime(d.year, d.month, d.day)
-
-
 def feeds_by_day(spark: SparkSession, data_dir: str, warehouse: Warehouse, days: list[dt.date]) -> list[dict[str, DataFrame]]:
     """The rows of all feeds for each of these write-time days, which follow each other. The first and last day also take what was written
     before and after these days.
@@ -272,11 +268,7 @@ def ingest_after_landing_overwrite(spark: SparkSession, data_dir: str) -> DataFr
     follows; bronze keeps rows whose files are gone and ingests no file twice."""
     use_utc(spark)
     warehouse = Warehouse.fresh(spark, "overwrite")
-    days = list(_days())
-    for day in days:
-        # The first and last step also take what was written before and after these days.
-        start = None if day == days[0] else _midnight(day)
-        end = None if day == days[-1] else _midnight(day + dt.timedelta(days=1))
-        land_feeds(spark, data_dir, warehouse, start, end, mode="overwrite")
+    for batches in feeds_by_day(small_files_session(spark), data_dir, warehouse, list(_days())):
+        land_batches(warehouse, batches, mode="overwrite")
         ingest_feeds_into(spark, warehouse)
     return bronze_counts(warehouse)

@@ -236,3 +236,15 @@ def test_a_day_is_read_alone_and_small_batches_land_on_several_cores(spark, odd_
     ingest_jobs.land_batches(wh, batches[1])
     files = landing.scan_partitioned(spark, wh.landing("events"), "csv").inputFiles()
     assert len({file.rsplit("/", 1)[1].split("-")[1] for file in files}) > 1  # the number of the task that wrote it
+
+
+def test_daily_overwrites_read_each_feed_once_and_keep_all_rows(spark, odd_dir, tmp_path, monkeypatch):
+    for feed in ("users", "orders", "events"):
+        rows = _hours(spark, odd_dir, feed, 0, 24).limit(10).unionByName(_hours(spark, odd_dir, feed, 24, 48).limit(10))
+        rows.write.parquet(f"{tmp_path}/feed_{feed}.parquet")
+    read, feed_of = [], feeds.feed
+    monkeypatch.setattr(ingest_jobs.feeds, "feed", lambda session, folder, name: read.append(name) or feed_of(session, folder, name))
+    monkeypatch.setattr(ingest_jobs, "_days", lambda: [dt.date(2026, 1, day) for day in (5, 6)])
+    counts = ingest_jobs.ingest_after_landing_overwrite(spark, str(tmp_path)).collect()
+    assert {r.table_name: r.row_count for r in counts} == {"users": 20, "orders": 20, "events": 20}
+    assert sorted(read) == ["events", "orders", "users"]
