@@ -248,3 +248,25 @@ def test_daily_overwrites_read_each_feed_once_and_keep_all_rows(spark, odd_dir,
     counts = ingest_jobs.ingest_after_landing_overwrite(spark, str(tmp_path)).collect()
     assert {r.table_name: r.row_count for r in counts} == {"users": 20, "orders": 20, "events": 20}
     assert sorted(read) == ["events", "orders", "users"]
+
+
+def test_large_folders_do_not_share_the_pieces_of_a_split(spark, tmp_path):
+    rows = spark.range(0, 40_000, 1, 4).select(
+        F.sha2(F.col("id").cast("string"), 512).alias("text"), F.lit(5).alias("day"), F.expr("int(id % 100 div 10)").alias("hour"), F.expr("int(id % 10)").alias("minute")
+    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "300k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows.write.parquet(str(tmp_path / "rows"))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500k")
+    landing.land_json(session.read.parquet(str(tmp_path / "rows")), str(tmp_path / "landed"), partition_by=["day", "hour", "minute"])
+    landed = list((tmp_path / "landed").rglob("part-*.json"))
+    assert len({file.parent for file in landed}) == len(landed) == 100
+
+
+def test_csv_rows_shorter_than_the_spare_cells_are_no_errors(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b\n1,"two\nlines"\n,""\n')
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in ("a", "b", "c")])
+    reader = spark.read.options(**{**landing.CSV_READ_OPTIONS, "header": "false", "mode": "FAILFAST", "columnPruning": "true"})
+    rows = ingestion.csv_records(reader.schema(ingestion.csv_source_schema(schema)).csv(str(tmp_path)), schema)
+    assert _rows(rows) == Counter([("1", "two\nlines", None), (None, "", None)])
